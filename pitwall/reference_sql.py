@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) over the landed feed tables, used to test the queries."""
+
+ALL: dict[str, str] = {}
