@@ -38,10 +38,11 @@ class MergeConflictError(RuntimeError):
 
 @dataclass
 class MergeReport:
+    """What a merge rewrote. ``partitions`` is None after a first load (every partition is new)."""
+
     table: str
-    touched_partitions: int
+    partitions: list[tuple] | None
     dropped_partitions: int
-    first_load: bool
 
 
 @contextmanager
@@ -149,7 +150,7 @@ def merge_into(
         if stored_partitions(spark, table) == 0:
             rows = batch.alias("s").select(*[inserted_value(c).alias(c) for c in target_cols])
             rows.write.insertInto(table)
-            return MergeReport(table, -1, 0, True)
+            return MergeReport(table, None, 0)
 
         target = spark.table(table)
         batch_parts = [tuple(r) for r in batch.select(*part_cols).distinct().collect()]
@@ -203,7 +204,7 @@ def merge_into(
         with dynamic_partition_overwrite(spark):
             updated.unionByName(inserted).write.insertInto(table, overwrite=True)
         dropped = drop_partition_values(spark, table, part_cols, emptied)
-        return MergeReport(table, len(touched), dropped, False)
+        return MergeReport(table, sorted(touched, key=str), dropped)
     finally:
         batch.unpersist()
 

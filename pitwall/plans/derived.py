@@ -55,9 +55,13 @@ def race_results_rows(
     )
 
 
-def refresh_race_results(spark: SparkSession, wh: Warehouse, file_date: str, clock: Column | None = None) -> None:
+def refresh_race_results(
+    spark: SparkSession, wh: Warehouse, file_date: str, clock: Column | None = None,
+    scope: list[tuple] | None = None,
+) -> None:
+    """Upserts the drop's wide rows; ``scope`` names the results partitions the drop's load rewrote."""
     rows = race_results_rows(
-        wh.read(spark, "results"), wh.read(spark, "races"), wh.read(spark, "circuits"),
+        wh.read(spark, "results", scope), wh.read(spark, "races"), wh.read(spark, "circuits"),
         wh.read(spark, "drivers"), wh.read(spark, "constructors"), file_date, clock,
     ).withColumn(fd.RACE_BUCKET, race_bucket("race_id", wh.race_bucket_width))
     upsert_all_columns(spark, wh.table("race_results"), rows, RACE_RESULT_KEY)
@@ -124,10 +128,12 @@ def calculated_rows(
 
 
 def refresh_calculated_race_results(
-    spark: SparkSession, wh: Warehouse, file_date: str, clock: Column | None = None
+    spark: SparkSession, wh: Warehouse, file_date: str, clock: Column | None = None,
+    scope: list[tuple] | None = None,
 ) -> None:
+    """Merges the drop's scored finishes; ``scope`` as for :func:`refresh_race_results`."""
     rows = calculated_rows(
-        wh.read(spark, "results"), wh.read(spark, "drivers"), wh.read(spark, "constructors"),
+        wh.read(spark, "results", scope), wh.read(spark, "drivers"), wh.read(spark, "constructors"),
         wh.read(spark, "races"), file_date,
     ).withColumn(fd.RACE_BUCKET, race_bucket("race_id", wh.race_bucket_width))
     upsert_selected_columns(
@@ -136,9 +142,13 @@ def refresh_calculated_race_results(
     )
 
 
+# Each refresher takes (spark, warehouse, drop, clock, scope); scope is the list of results
+# partitions the drop's results load rewrote, or None to read every partition.
 REFRESHERS = {
-    "race_results": lambda spark, wh, d, clock: refresh_race_results(spark, wh, d, clock),
-    "driver_standings": lambda spark, wh, d, clock: refresh_driver_standings(spark, wh, d),
-    "constructor_standings": lambda spark, wh, d, clock: refresh_constructor_standings(spark, wh, d),
-    "calculated_race_results": lambda spark, wh, d, clock: refresh_calculated_race_results(spark, wh, d, clock),
+    "race_results": lambda spark, wh, d, clock, scope: refresh_race_results(spark, wh, d, clock, scope),
+    "driver_standings": lambda spark, wh, d, clock, scope: refresh_driver_standings(spark, wh, d),
+    "constructor_standings": lambda spark, wh, d, clock, scope: refresh_constructor_standings(spark, wh, d),
+    "calculated_race_results": lambda spark, wh, d, clock, scope: refresh_calculated_race_results(
+        spark, wh, d, clock, scope
+    ),
 }

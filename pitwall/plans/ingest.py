@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall import feeds as fd
 from pitwall.functions.columns import add_lineage, full_name, parse_race_timestamp, race_bucket, rename_columns
-from pitwall.operators.merge import MergeConflictError, upsert_all_columns
+from pitwall.operators.merge import MergeConflictError, MergeReport, upsert_all_columns
 from pitwall.operators.rows import dedup_by_key
 from pitwall.operators.tables import overwrite_table
 from pitwall.plans.warehouse import TABLE_COLUMNS, Warehouse
@@ -49,7 +49,7 @@ def prepare_feed(
     return df
 
 
-def load_feed(
+def load_feed_report(
     spark: SparkSession,
     wh: Warehouse,
     source: FeedSource,
@@ -57,22 +57,36 @@ def load_feed(
     file_date: str,
     data_source: str = "",
     clock: Column | None = None,
-) -> str:
-    """Loads one feed of one drop; returns ``loaded``, or ``failed`` when the merge found a conflict.
+) -> tuple[str, MergeReport | None]:
+    """Loads one feed of one drop; returns the outcome and, for increments, what the merge rewrote.
 
-    A failed load leaves its table exactly as before.
+    The outcome is ``loaded``, or ``failed`` when the merge found a conflict;
+    a failed load leaves its table exactly as before.
     """
     feed = fd.FEEDS[feed_name]
     rows = prepare_feed(feed, source.read(spark, feed, file_date), file_date, data_source, wh.race_bucket_width, clock)
     table = wh.table(feed_name)
     if feed.kind == fd.SNAPSHOT:
         overwrite_table(spark, rows, table)
-        return LOADED
+        return LOADED, None
     try:
-        upsert_all_columns(spark, table, rows, feed.merge_key, key_fixes_partition="race_id" in feed.merge_key)
+        report = upsert_all_columns(spark, table, rows, feed.merge_key, key_fixes_partition="race_id" in feed.merge_key)
     except MergeConflictError:
-        return FAILED
-    return LOADED
+        return FAILED, None
+    return LOADED, report
+
+
+def load_feed(
+    spark: SparkSession,
+    wh: Warehouse,
+    source: FeedSource,
+    feed_name: str,
+    file_date: str,
+    data_source: str = "",
+    clock: Column | None = None,
+) -> str:
+    """Loads one feed of one drop; returns ``loaded`` or ``failed``."""
+    return load_feed_report(spark, wh, source, feed_name, file_date, data_source, clock)[0]
 
 
 def ingest_circuits(spark, wh, source, file_date, data_source="", clock=None) -> str:

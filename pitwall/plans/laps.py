@@ -8,7 +8,7 @@ the shuffle. Quantiles and distinct counts use mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import rank_within
@@ -34,12 +34,16 @@ def lap_time_summary(lap_times: DataFrame) -> DataFrame:
 
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
-    """The fastest lap of every race; drivers tied on the time all appear, repeats once."""
+    """The fastest lap of every race; drivers tied on the time all appear, repeats once.
+
+    The per-race minimum is an aggregate (combined map-side, one row per race)
+    joined back on race and time, so no task has to hold a whole race.
+    """
     timed = lap_times.where(F.col("milliseconds").isNotNull()).select(
         "race_id", "driver_id", "lap", "milliseconds", "time"
     )
-    best = timed.withColumn("best", F.min("milliseconds").over(Window.partitionBy("race_id")))
-    winners = best.where(F.col("milliseconds") == F.col("best"))
+    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    winners = timed.join(best, ["race_id", "milliseconds"])
     return winners.groupBy("race_id", "driver_id", "lap").agg(
         F.min("milliseconds").alias("milliseconds"), F.min("time").alias("time")
     )

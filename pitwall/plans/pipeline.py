@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pitwall import feeds as fd
 from pitwall.plans.derived import REFRESHERS
-from pitwall.plans.ingest import FAILED, load_feed
+from pitwall.plans.ingest import FAILED, load_feed_report
 from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts
 from pitwall.sources.landing import FeedSource
 
@@ -67,13 +67,20 @@ def load_drop(
     clock: Column | None = None,
     steps: tuple[str, ...] = STEPS,
 ) -> dict[str, str]:
-    """Runs the drop's feed loads, then its derived-table refreshes; returns each step's outcome."""
+    """Runs the drop's feed loads, then its derived-table refreshes; returns each step's outcome.
+
+    The refreshes read only the results partitions the drop's results load
+    rewrote, since every row the drop wrote lies in one of them.
+    """
     outcomes: dict[str, str] = {}
+    scope = None
     for step in steps:
         if step in fd.FEEDS:
-            outcome = load_feed(spark, wh, source, step, file_date, data_source, clock)
+            outcome, report = load_feed_report(spark, wh, source, step, file_date, data_source, clock)
+            if step == fd.RESULTS.name:
+                scope = report.partitions if report is not None else ([] if outcome == FAILED else None)
         else:
-            REFRESHERS[step](spark, wh, file_date, clock)
+            REFRESHERS[step](spark, wh, file_date, clock, scope)
             outcome = "loaded"
         outcomes[step] = outcome
     # A drop is logged once all its steps ran; a stop before that reruns the whole drop.

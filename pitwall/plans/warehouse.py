@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import feeds as fd
+from pitwall.operators.merge import partition_filter
 from pitwall.operators.tables import create_typed_table
 
 RAW, PROCESSED, PRESENTATION = "raw", "processed", "presentation"
@@ -123,9 +124,15 @@ class Warehouse:
         # Inside the processed layer's folder, so resetting the layers resets the log.
         return f"{self.location(PROCESSED)}/_load_log"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A stored table with its output columns (the helper partition column left out)."""
-        return spark.table(self.table(name)).select(*TABLE_COLUMNS[name])
+    def read(self, spark: SparkSession, name: str, partitions: list[tuple] | None = None) -> DataFrame:
+        """A stored table with its output columns (the helper partition column left out).
+
+        ``partitions`` limits the scan to those race-bucket partitions.
+        """
+        df = spark.table(self.table(name))
+        if partitions is not None:
+            df = df.where(partition_filter([fd.RACE_BUCKET], partitions))
+        return df.select(*TABLE_COLUMNS[name])
 
 
 def create_layer(spark: SparkSession, database: str, location: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pitwall.session import shared_folder
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,9 +21,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
@@ -34,6 +34,14 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch(spark) -> str:
     """A new folder under the session's shared folder for one test."""
-    base = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    base = shared_folder(spark).removeprefix("file:")
+    os.makedirs(base, exist_ok=True)
+    return tempfile.mkdtemp(prefix="test-", dir=base)
+
+
+@pytest.fixture(scope="module")
+def scratch_module(spark) -> str:
+    """A new folder under the session's shared folder for one test module."""
+    base = shared_folder(spark).removeprefix("file:")
     os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="test-", dir=base.removeprefix("file:"))
+    return tempfile.mkdtemp(prefix="module-", dir=base)
