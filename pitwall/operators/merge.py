@@ -107,15 +107,28 @@ def _key_condition(left: str, right: str, keys: Sequence[str], null_safe: bool)
 
 
 def drop_partition_values(spark: SparkSession, table: str, part_cols: Sequence[str], rows: Iterable) -> int:
-    """Removes partitions, files included, in one ``ALTER TABLE`` statement."""
+    """Removes partitions, files included.
+
+    A managed table drops them in one ``ALTER TABLE`` statement. A table
+    registered over an existing folder (external) would keep the files, so
+    each of its partitions is first overwritten with no rows, which deletes
+    them, and then forgotten.
+    """
     specs = []
     for r in rows:
         if any(v is None for v in r):
             continue
-        assigns = ", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(part_cols, r))
-        specs.append(f"PARTITION ({assigns})")
-    if specs:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
+        specs.append(", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(part_cols, r)))
+    if not specs:
+        return 0
+    if spark.catalog.getTable(table).tableType != "MANAGED":
+        data_cols = [c for c in spark.table(table).columns if c not in part_cols]
+        schema = spark.table(table).select(*data_cols).schema
+        view = f"empty_{abs(hash(table))}"
+        spark.createDataFrame([], schema).createOrReplaceTempView(view)
+        for spec in specs:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(f'PARTITION ({spec})' for spec in specs)}")
     return len(specs)
 
 

@@ -58,6 +58,12 @@ def drop_partitions(spark: SparkSession, table: str, values: DataFrame) -> int:
     return drop_partition_values(spark, table, part_cols, rows)
 
 
+def temp_view(df: DataFrame, name: str) -> str:
+    """Names a query for later SQL statements in the same session."""
+    df.createOrReplaceTempView(name)
+    return name
+
+
 def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
     """Moves the partition column to the end, as a positional insert needs."""
     others = [c for c in df.columns if c != partition_column]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,12 +143,40 @@ def create_layer(spark: SparkSession, database: str, location: str | None = None
     return spark.sql(f"DESCRIBE DATABASE {database}")
 
 
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def attach_table(spark: SparkSession, table: str, ddl: str, partition_by: tuple[str, ...], path: str) -> None:
+    """Registers an existing table folder (from an earlier session) and its partitions."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def open_warehouse(spark: SparkSession, wh: Warehouse) -> Warehouse:
-    """Creates the processed and presentation layers and their typed tables if missing."""
+    """Creates the processed and presentation layers and their typed tables if missing.
+
+    A table whose folder already holds data, written by an earlier session, is
+    registered over that folder instead, so a stopped build can resume in a
+    new session.
+    """
     for layer, tables in ((PROCESSED, PROCESSED_TABLES), (PRESENTATION, PRESENTATION_TABLES)):
         create_layer(spark, wh.database(layer), wh.location(layer))
         for name, (ddl, parts) in tables.items():
-            create_typed_table(spark, f"{wh.database(layer)}.{name}", ddl, parts)
+            table = f"{wh.database(layer)}.{name}"
+            if spark.catalog.tableExists(table):
+                continue
+            path = f"{wh.location(layer)}/{name}"
+            if _holds_data(spark, path):
+                attach_table(spark, table, ddl, parts, path)
+            else:
+                create_typed_table(spark, table, ddl, parts)
     return wh
 
 

@@ -55,3 +55,13 @@ def test_season_leaders_exclude_null_name(spark):
     assert [(r.race_year, r.driver_name, r.total_races, r.total_points) for r in out] == [
         (2020, "a", 3, 27), (2021, "a", 1, 1),
     ]
+
+
+def test_sql_over_named_views_matches_dataframe_trend(spark):
+    rows = [(2019 + i % 3, f"d{i % 13}", f"t{i % 4}", 1 + i % 10) for i in range(400)] + [(2020, None, "t0", 10)] * 40
+    calc = spark.createDataFrame(rows, "race_year int, driver_name string, team_name string, calculated_points int")
+    dominance.register_dominance_views(spark, calc, driver_minimum=20)
+    via_sql = spark.sql(dominance.TOP10_DRIVERS_BY_SEASON_VIEW_SQL).collect()
+    direct = dominance.top_drivers_by_season(calc, k=10, minimum=20).collect()
+    assert sorted(map(tuple, via_sql)) == sorted(map(tuple, direct))
+    assert len(direct) > 0
