@@ -68,6 +68,8 @@ def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The application's warehouse built from ``feeds_dir``; built on first use."""
     key = (spark.sparkContext.applicationId, feeds_dir)
+    # Tables are bucketed by race and driver; let joins and groupings on more keys use that layout.
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     if key not in _BUILT:
         slug = _slug(feeds_dir)
         wh = Warehouse(root=f"{_app_folder(spark)}/warehouse-{slug}", name=f"pw_{slug}")

@@ -14,12 +14,25 @@ from pitwall.operators.merge import (
 )
 
 
+def layout_clause(partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (), buckets: int = 0) -> str:
+    """``PARTITIONED BY`` and ``CLUSTERED BY ... INTO n BUCKETS`` clauses of a table definition."""
+    clause = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if bucket_by and buckets:
+        clause += f" CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS"
+    return clause
+
+
 def create_typed_table(
-    spark: SparkSession, table: str, ddl: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
+    spark: SparkSession, table: str, ddl: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+    bucket_by: Sequence[str] = (), buckets: int = 0,
 ) -> None:
-    """Creates an empty typed table if it is missing; partition columns come last."""
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING {fmt}{parts}")
+    """Creates an empty typed table if it is missing; partition columns come last.
+
+    With ``bucket_by``, rows are also hashed into ``buckets`` files per
+    partition, so joins and groupings on those columns can skip the shuffle
+    of this table.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING {fmt}{layout_clause(partition_by, bucket_by, buckets)}")
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str) -> None:

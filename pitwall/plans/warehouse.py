@@ -7,6 +7,16 @@ per-result presentation tables are partitioned by ``race_bucket``
 a drop rewrites a few coarse partitions instead of thousands of tiny ones.
 Choose the width so a partition of the largest table (lap times) holds a few
 hundred megabytes.
+
+Per-driver tables (results, pit stops, lap times and the two per-result
+presentation tables) are also bucketed by ``(race_id, driver_id)``: inside
+every partition, rows are hashed into ``buckets`` files. Merges, lap-level
+groupings (by race, driver and lap) and the lap-to-result join all key on
+race and driver, so Spark reads these tables already clustered and shuffles
+only the other, smaller side. Hashing the pair rather than the race keeps a
+heavy race spread over many buckets. A bucketed scan runs one task per
+bucket over all selected partitions, so size the bucket count to the whole
+table (a few gigabytes per bucket at most).
 """
 
 from __future__ import annotations
@@ -19,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pitwall import feeds as fd
 from pitwall.operators.merge import partition_filter
-from pitwall.operators.tables import create_typed_table
+from pitwall.operators.tables import create_typed_table, layout_clause
 
 RAW, PROCESSED, PRESENTATION = "raw", "processed", "presentation"
 
@@ -91,6 +101,10 @@ PRESENTATION_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
     ),
 }
 
+# Tables hashed into buckets by race and driver inside each partition.
+BUCKETED = ("results", "pit_stops", "lap_times", "race_results", "calculated_race_results")
+BUCKET_COLUMNS = ("race_id", "driver_id")
+
 # Output column order of each stored table, without the helper partition column.
 TABLE_COLUMNS: dict[str, list[str]] = {
     **{
@@ -109,6 +123,11 @@ class Warehouse:
     root: str
     name: str = "f1"
     race_bucket_width: int = 256
+    buckets: int = 16
+
+    def bucketing(self, name: str) -> tuple[tuple[str, ...], int]:
+        """Bucket columns and count of a stored table (none for snapshots, qualifying and standings)."""
+        return (BUCKET_COLUMNS, self.buckets) if name in BUCKETED else ((), 0)
 
     def database(self, layer: str) -> str:
         return f"{self.name}_{layer}"
@@ -151,10 +170,13 @@ def _holds_data(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def attach_table(spark: SparkSession, table: str, ddl: str, partition_by: tuple[str, ...], path: str) -> None:
+def attach_table(
+    spark: SparkSession, table: str, ddl: str, partition_by: tuple[str, ...], path: str,
+    bucket_by: tuple[str, ...] = (), buckets: int = 0,
+) -> None:
     """Registers an existing table folder (from an earlier session) and its partitions."""
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+    layout = layout_clause(partition_by, bucket_by, buckets)
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{layout} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
@@ -173,10 +195,11 @@ def open_warehouse(spark: SparkSession, wh: Warehouse) -> Warehouse:
             if spark.catalog.tableExists(table):
                 continue
             path = f"{wh.location(layer)}/{name}"
+            bucket_by, buckets = wh.bucketing(name)
             if _holds_data(spark, path):
-                attach_table(spark, table, ddl, parts, path)
+                attach_table(spark, table, ddl, parts, path, bucket_by, buckets)
             else:
-                create_typed_table(spark, table, ddl, parts)
+                create_typed_table(spark, table, ddl, parts, bucket_by=bucket_by, buckets=buckets)
     return wh
 
 
