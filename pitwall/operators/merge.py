@@ -65,6 +65,36 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[list[str], int]:
+    """Bucket columns (in their declared order, which fixes the hash) and count; ([], 0) if none."""
+    info = {
+        r.col_name: r.data_type
+        for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+        .where("col_name IN ('Num Buckets', 'Bucket Columns')")
+        .collect()
+    }
+    if "Num Buckets" not in info:
+        return [], 0
+    cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return cols, int(info["Num Buckets"])
+
+
+def write_distribution(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Clusters rows by the table's bucket before a write.
+
+    Each bucket then sits in one task, which writes one file per partition,
+    instead of every task writing a small file for every bucket it happens to
+    hold. The shuffle keys on the computed bucket id rather than the bucket
+    columns, so the optimizer cannot drop it as already satisfied by a
+    bucketed read that it later decides not to use.
+    """
+    cols, n = bucket_spec(spark, table)
+    if not n:
+        return df
+    bucket_id = F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(n))
+    return df.repartition(n, bucket_id)
+
+
 def stored_partitions(spark: SparkSession, table: str) -> int:
     """Number of partitions the catalog knows for a table (metadata only)."""
     return spark.sql(f"SHOW PARTITIONS {table}").count()
@@ -162,7 +192,7 @@ def merge_into(
     try:
         if stored_partitions(spark, table) == 0:
             rows = batch.alias("s").select(*[inserted_value(c).alias(c) for c in target_cols])
-            rows.write.insertInto(table)
+            write_distribution(spark, table, rows).write.insertInto(table)
             return MergeReport(table, None, 0)
 
         target = spark.table(table)
@@ -215,7 +245,7 @@ def merge_into(
             .select(*[inserted_value(c).alias(c) for c in target_cols])
         )
         with dynamic_partition_overwrite(spark):
-            updated.unionByName(inserted).write.insertInto(table, overwrite=True)
+            write_distribution(spark, table, updated.unionByName(inserted)).write.insertInto(table, overwrite=True)
         dropped = drop_partition_values(spark, table, part_cols, emptied)
         return MergeReport(table, sorted(touched, key=str), dropped)
     finally:

@@ -11,6 +11,7 @@ from pitwall.operators.merge import (
     drop_partition_values,
     dynamic_partition_overwrite,
     partition_columns,
+    write_distribution,
 )
 
 
@@ -37,7 +38,7 @@ def create_typed_table(
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replaces a table's contents with a snapshot, keeping its declared schema."""
-    align_to_table(spark, table, df).write.insertInto(table, overwrite=True)
+    write_distribution(spark, table, align_to_table(spark, table, df)).write.insertInto(table, overwrite=True)
 
 
 def create_partitioned_table(spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str]) -> bool:
@@ -50,14 +51,14 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: str, par
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replaces only the partitions present in ``df``; the others keep their files."""
-    aligned = align_to_table(spark, table, df)
+    aligned = write_distribution(spark, table, align_to_table(spark, table, df))
     with dynamic_partition_overwrite(spark):
         aligned.write.insertInto(table, overwrite=True)
 
 
 def append_partitioned(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Appends rows into their partitions; existing files stay as they are."""
-    align_to_table(spark, table, df).write.insertInto(table, overwrite=False)
+    write_distribution(spark, table, align_to_table(spark, table, df)).write.insertInto(table, overwrite=False)
 
 
 def drop_partitions(spark: SparkSession, table: str, values: DataFrame) -> int:
