@@ -224,6 +224,14 @@ def pole_positions_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.pole_positions_by_season(_read(spark, feeds_dir, "qualifying"), _read(spark, feeds_dir, "races"))
 
 
+def points_progression(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.points_progression(_read(spark, feeds_dir, "race_results"), _read(spark, feeds_dir, "races"))
+
+
+def teammate_battles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.teammate_battles(_read(spark, feeds_dir, "race_results"))
+
+
 # Laps and pit stops ------------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.relational import conditional_count
@@ -72,3 +72,42 @@ def pole_positions_by_season(qualifying: DataFrame, races: DataFrame) -> DataFra
     poles = qualifying.where(F.col("position") == 1).select("race_id", "driver_id").distinct()
     seasons = poles.join(races.select("race_id", "race_year"), "race_id")
     return seasons.groupBy("race_year", "driver_id").agg(F.count(F.lit(1)).alias("poles"))
+
+
+def points_progression(race_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Running championship points of each driver through each season, race by race.
+
+    Races are ordered by round, then race id (several races can share a
+    round). A race whose id is not in the calendar is left out. The running
+    total ignores null points. The window holds one driver-season, which
+    stays small.
+    """
+    rounds = races.select("race_id", "round")
+    rows = race_results.select("race_year", "race_id", "driver_id", "driver_name", "points").join(rounds, "race_id")
+    running = Window.partitionBy("race_year", "driver_id").orderBy("round", "race_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return rows.select(
+        "race_year", "round", "race_id", "driver_id", "driver_name", "points",
+        F.coalesce(F.sum("points").over(running), F.lit(0.0)).cast("double").alias("cumulative_points"),
+    )
+
+
+def teammate_battles(race_results: DataFrame) -> DataFrame:
+    """Per season, team and driver: races shared with a classified team-mate, and how often the driver led the team.
+
+    A team's best place in each race comes from an aggregate per race and
+    team joined back, so no pairs of team-mates are formed and a large group
+    is combined map-side.
+    """
+    classified = race_results.where(F.col("position").isNotNull()).select(
+        "race_year", "race_id", "team", "driver_id", "position"
+    )
+    per_team = classified.groupBy("race_id", "team").agg(
+        F.min("position").alias("best"), F.count(F.lit(1)).alias("classified")
+    )
+    shared = classified.join(per_team, ["race_id", "team"]).where(F.col("classified") >= 2)
+    return shared.groupBy("race_year", "team", "driver_id").agg(
+        F.count(F.lit(1)).alias("races"),
+        conditional_count(F.col("position") == F.col("best")).cast("bigint").alias("led_team"),
+    )

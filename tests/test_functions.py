@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, parse_race_timestamp, position_score, truncate_to_int
 from pitwall.operators.relational import count_sum_avg, having_min_count, rank_within, top_k_with_ties
-from pitwall.plans import dominance
+from pitwall.plans import dominance, reports
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
@@ -65,3 +65,42 @@ def test_sql_over_named_views_matches_dataframe_trend(spark):
     direct = dominance.top_drivers_by_season(calc, k=10, minimum=20).collect()
     assert sorted(map(tuple, via_sql)) == sorted(map(tuple, direct))
     assert len(direct) > 0
+
+
+def _race_results(spark, rows):
+    return spark.createDataFrame(
+        rows, "race_year int, race_id bigint, team string, driver_id bigint, driver_name string, points float, position int"
+    )
+
+
+def test_points_progression_matches_a_running_sum(spark):
+    # Made-up results: two drivers, a shared round, a null points value and an uncalendared race.
+    rows = [
+        (2020, 1, "Red", 1, "A", 10.0, 1), (2020, 2, "Red", 1, "A", None, None), (2020, 3, "Red", 1, "A", 6.0, 3),
+        (2020, 1, "Blue", 2, "B", 8.0, 2), (2020, 3, "Blue", 2, "B", 12.5, 1), (2020, 9, "Blue", 2, "B", 5.0, 4),
+        (2021, 4, "Red", 1, "A", 1.0, 9),
+    ]
+    races = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (4, 1)], "race_id bigint, round int")
+    out = reports.points_progression(_race_results(spark, rows), races).collect()
+    got = {(r.race_year, r.race_id, r.driver_id): r.cumulative_points for r in out}
+    expected = {}
+    for year, driver in {(r[0], r[3]) for r in rows}:
+        total = 0.0
+        order = {1: (1, 1), 2: (2, 2), 3: (2, 3), 4: (1, 4)}
+        own = sorted((order[r[1]], r) for r in rows if r[0] == year and r[3] == driver and r[1] in order)
+        for _, r in own:
+            total += r[5] or 0.0
+            expected[(year, r[1], driver)] = total
+    assert got == expected
+
+
+def test_teammate_battles_counts_races_led(spark):
+    # Made-up results: a three-car team in one race, a lone classified driver, a retirement.
+    rows = [
+        (2020, 1, "Red", 1, "A", 10.0, 1), (2020, 1, "Red", 2, "B", 6.0, 3), (2020, 1, "Red", 3, "C", 1.0, 7),
+        (2020, 2, "Red", 1, "A", 0.0, 5), (2020, 2, "Red", 2, "B", 10.0, 2),
+        (2020, 2, "Blue", 4, "D", 8.0, 1), (2020, 2, "Blue", 5, "E", 0.0, None),
+    ]
+    out = reports.teammate_battles(_race_results(spark, rows)).collect()
+    got = sorted((r.team, r.driver_id, r.races, r.led_team) for r in out)
+    assert got == [("Red", 1, 2, 1), ("Red", 2, 2, 1), ("Red", 3, 1, 0)]
