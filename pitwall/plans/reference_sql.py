@@ -391,3 +391,108 @@ ALL: dict[str, str] = {
     "reset_layers": RESET_LAYERS_SQL,
     "upsert_all_columns": UPSERT_ALL_COLUMNS_SQL,
 }
+
+
+# Statements for queries whose output also carries load times (ingestion_date,
+# created_date, updated_date). They state every other column; tests compare
+# the jobs with those columns left out.
+
+_RESULTS_OUT = (
+    "resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number, grid, "
+    "position, positionText AS position_text, positionOrder AS position_order, points, laps, time, milliseconds, "
+    "fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed, "
+    "'' AS data_source, file_date"
+)
+
+INGEST_RESULTS_SQL = f"WITH {RESULTS_STATE}\nSELECT {_RESULTS_OUT} FROM res{DROP_COUNT}"
+
+INGEST_PIT_STOPS_SQL = f"""WITH {DROPS},
+{PIT_STOPS_STATE}
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds, '' AS data_source, file_date
+FROM ps{DROP_COUNT}"""
+
+INGEST_LAP_TIMES_SQL = f"""WITH {DROPS},
+{LAP_TIMES_STATE}
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, '' AS data_source, file_date
+FROM lt{DROP_COUNT}"""
+
+INGEST_QUALIFYING_SQL = f"""WITH {DROPS},
+{QUALIFYING_STATE}
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
+       position, q1, q2, q3, '' AS data_source, file_date
+FROM q{DROP_COUNT}"""
+
+INGEST_CIRCUITS_SQL = f"""SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+       lat AS latitude, lng AS longitude, alt AS altitude, '' AS data_source, file_date
+FROM circuits WHERE file_date = {LAST_DROP}"""
+
+INGEST_RACES_SQL = f"""SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_timestamp, '' AS data_source, file_date
+FROM races WHERE file_date = {LAST_DROP}"""
+
+INGEST_CONSTRUCTORS_SQL = f"""SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name,
+       nationality, '' AS data_source, file_date
+FROM constructors WHERE file_date = {LAST_DROP}"""
+
+INGEST_DRIVERS_SQL = f"""SELECT driverId AS driver_id, driverRef AS driver_ref, number, code,
+       name.forename || ' ' || name.surname AS name, dob, nationality, '' AS data_source, file_date
+FROM drivers WHERE file_date = {LAST_DROP}"""
+
+_RACE_RESULTS_OUT = (
+    "rr.race_id, rr.race_year, rr.race_name, "
+    "try_strptime(r.date || ' ' || r.time, '%Y-%m-%d %H:%M:%S') AS race_date, rr.circuit_location, rr.driver_id, "
+    "rr.driver_name, rr.driver_number, rr.driver_nationality, rr.team, rr.grid, rr.fastest_lap, rr.race_time, "
+    "rr.points, rr.position, rr.file_date"
+)
+
+RACE_RESULTS_SQL = (
+    f"WITH {RACE_RESULTS_STATE}\nSELECT {_RACE_RESULTS_OUT} FROM rr "
+    "JOIN races r ON r.raceId = rr.race_id AND r.file_date = rr.file_date"
+)
+
+REFRESH_TOUCHED_SEASONS_SQL = (
+    f"WITH {RACE_RESULTS_STATE}\nSELECT {_RACE_RESULTS_OUT} FROM rr "
+    "JOIN races r ON r.raceId = rr.race_id AND r.file_date = rr.file_date "
+    f"WHERE rr.race_year IN (SELECT race_year FROM rr WHERE file_date = {LAST_DROP} AND race_year IS NOT NULL)"
+)
+
+CALCULATED_RACE_RESULTS_SQL = (
+    f"WITH {CALCULATED_STATE}\nSELECT race_year, team_name, driver_id, driver_name, race_id, position, points, "
+    "calculated_points FROM calc"
+)
+
+DROP_PARTITIONS_SQL = (
+    f"WITH {RESULTS_STATE}\nSELECT {_RESULTS_OUT} FROM res{DROP_COUNT} "
+    f"WHERE raceId IS NULL OR raceId NOT IN (SELECT raceId FROM results WHERE file_date = {LAST_DROP} "
+    "AND raceId IS NOT NULL)"
+)
+
+APPEND_PARTITIONED_SQL = (
+    f"WITH {RESULTS_STATE}\nSELECT {_RESULTS_OUT} FROM res2 "
+    f"UNION ALL SELECT {_RESULTS_OUT} FROM res_batch WHERE n = 3"
+)
+
+# Whole-race reload: each race keeps the rows of the last drop whose batch holds it.
+RELOAD_RACE_PARTITIONS_SQL = f"""WITH {RESULTS_STATE},
+last_drop AS (SELECT r.raceId, max(d.n) AS n FROM results r JOIN drops d USING (file_date) GROUP BY r.raceId)
+SELECT {_RESULTS_OUT} FROM res_batch b
+WHERE EXISTS (SELECT 1 FROM last_drop l WHERE l.raceId IS NOT DISTINCT FROM b.raceId AND l.n = b.n)"""
+
+WITHOUT_LOAD_TIMES: dict[str, str] = {
+    "ingest_results": INGEST_RESULTS_SQL,
+    "ingest_pit_stops": INGEST_PIT_STOPS_SQL,
+    "ingest_lap_times": INGEST_LAP_TIMES_SQL,
+    "ingest_qualifying": INGEST_QUALIFYING_SQL,
+    "ingest_circuits": INGEST_CIRCUITS_SQL,
+    "ingest_races": INGEST_RACES_SQL,
+    "ingest_constructors": INGEST_CONSTRUCTORS_SQL,
+    "ingest_drivers": INGEST_DRIVERS_SQL,
+    "race_results": RACE_RESULTS_SQL,
+    "refresh_touched_seasons": REFRESH_TOUCHED_SEASONS_SQL,
+    "calculated_race_results": CALCULATED_RACE_RESULTS_SQL,
+    "drop_partitions": DROP_PARTITIONS_SQL,
+    "append_partitioned": APPEND_PARTITIONED_SQL,
+    "reload_race_partitions": RELOAD_RACE_PARTITIONS_SQL,
+    "write_parquet": RACE_RESULTS_SQL,
+    "write_parquet_partitioned": RACE_RESULTS_SQL,
+}
