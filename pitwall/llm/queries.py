@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import conversations
+from pitwall.llm import conversations, pii
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def chat_format(spark: SparkSession, folder: str) -> DataFrame:
     """Chat-formatted conversations, without those that a longer one starts with."""
     return conversations.maximal_conversations(_table(spark, folder, "conversations"))
+
+
+def _spans_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the certain kinds and all spans as kind:start:end."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.personal_data(documents).drop("text")
+    certain = F.filter("pii", lambda s: s["kind"].isin(*pii.CERTAIN))
+    counts = [F.size(F.filter("pii", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.CERTAIN]
+    return found.select(
+        "doc_id", *counts, F.sha2(_spans_text(certain), 256).alias("base_sha256"), _spans_text(F.col("pii")).alias("spans")
+    )
