@@ -17,6 +17,10 @@ def chat_format(spark: SparkSession, folder: str) -> DataFrame:
     return conversations.maximal_conversations(_table(spark, folder, "conversations"))
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+
 def _spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -25,8 +29,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the certain kinds and all spans as kind:start:end."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     found = pii.personal_data(documents).drop("text")
-    certain = F.filter("pii", lambda s: s["kind"].isin(*pii.CERTAIN))
-    counts = [F.size(F.filter("pii", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.CERTAIN]
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.CERTAIN]
     return found.select(
-        "doc_id", *counts, F.sha2(_spans_text(certain), 256).alias("base_sha256"), _spans_text(F.col("pii")).alias("spans")
+        "doc_id",
+        *counts,
+        F.sha2(_spans_text(_of_kinds(*pii.CERTAIN)), 256).alias("base_sha256"),
+        _spans_text(F.col("pii")).alias("spans"),
     )
