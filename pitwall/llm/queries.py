@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, pii
+from pitwall.llm import conversations, pii, quality, text_stats
+from pitwall.llm.tables import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_spans_text(_of_kinds(*pii.CERTAIN)), 256).alias("base_sha256"),
         _spans_text(F.col("pii")).alias("spans"),
     )
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    counted = stored(text_stats.with_counts(documents, keep_text=False), "quality-counts")
+    return quality.judge(counted, quality.group_estimates(counted)).drop("lang", "source")

@@ -17,8 +17,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 2 << 20
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -82,17 +82,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of True; a run ends where its text ends."""
+    before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
+    before[edges], after[edges - 1] = False, False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values between each two neighbouring offsets."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return total[offsets[1:]] - total[offsets[:-1]]
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Split and hash all words; ``lower`` folds A-Z to a-z first."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_WHITE[data]
-    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]  # words end where their text ends
-    before[edges], after[edges - 1] = False, False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    starts, ends = runs(~WHITE[data], offsets)
     return Words(data, offsets, starts, ends, spans_hash(data, starts, ends), np.searchsorted(starts, offsets))
 
 
