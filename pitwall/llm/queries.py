@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, pii, quality, text_stats
+from pitwall.llm import conversations, near_duplicates, pii, quality, text_stats
 from pitwall.llm.tables import stored
 
 
@@ -44,3 +44,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
     counted = stored(text_stats.with_counts(documents, keep_text=False), "quality-counts")
     return quality.judge(counted, quality.group_estimates(counted)).drop("lang", "source")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=4)
