@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, near_duplicates, pii, quality, text_stats
+from pitwall.llm import conversations, near_duplicates, pii, quality, repeated_passages, text_stats
 from pitwall.llm.tables import stored
 
 
@@ -49,3 +49,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=4)
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that earlier documents hold, as counts and a digest."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, folder, "documents"), size=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
