@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, near_duplicates, pii, quality, repeated_passages, text_stats
+from pitwall.llm import conversations, mixing, near_duplicates, pii, quality, repeated_passages, text_stats
 from pitwall.llm.tables import stored
 
 
@@ -55,3 +55,9 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-word passages that earlier documents hold, as counts and a digest."""
     kept = repeated_passages.without_repeated_passages(_table(spark, folder, "documents"), size=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the sources takes from each document."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
