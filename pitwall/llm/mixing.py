@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 from functools import reduce
+from itertools import product
 from operator import and_
 
 import pandas as pd
@@ -26,6 +27,7 @@ SHARE = 1.5  # words taken, as a multiple of all words
 MOST = 2.0  # no source is taken more often than this
 BLOCK = 4096  # documents that one call of the cube method sees, on average
 WORD = r"[^\x20\x09-\x0D]+"
+LANDING = 12  # documents of a source that are left for the final rounding
 _ALMOST = 1e-9
 
 
@@ -55,34 +57,44 @@ def _cube(units: list[tuple[float, float, float]], seed: str, land: bool) -> lis
 
     A unit is (probability, rows, words). Three units leave one direction that
     changes neither total; a random move along it ends when one is decided. The
-    last two units stay undecided unless ``land`` is set: then they keep the
-    number of rows while they can, and the last one is drawn.
+    last two units stay undecided unless ``land`` is set: then the last LANDING
+    units are rounded together, so that the words come nearest to what was expected.
     """
     draw, chance = random.Random(seed), [p for p, _, _ in units]
     waiting, active = list(range(len(units) - 1, -1, -1)), []
+    last = waiting[: LANDING - 2] if land else []
+    del waiting[: len(last)]
     while True:
-        active = [k for k in active if _ALMOST < chance[k] < 1 - _ALMOST]
+        active = [k for k in active if 0 < chance[k] < 1]
         while len(active) < 3 and waiting:
-            if _ALMOST < chance[k := waiting.pop()] < 1 - _ALMOST:
-                active.append(k)
-        if len(active) < 3 and not (land and active):
-            return [round(p) if not _ALMOST < p < 1 - _ALMOST else p for p in chance]
-        rows, words = ([units[k][i] for k in active] for i in (1, 2))
-        if len(active) == 3:
-            move = [rows[i - 2] * words[i - 1] - rows[i - 1] * words[i - 2] for i in range(3)]
-        if len(active) < 3 or not any(move):
-            move = [rows[1], -rows[0]] if len(active) > 1 else [1.0]
+            active.append(waiting.pop())
+        if len(active) < 3:
+            break
+        (_, a, x), (_, b, y), (_, c, z) = (units[k] for k in active)
+        move = (b * z - c * y, c * x - a * z, a * y - b * x)
+        if not any(move):  # three units of the same length: two of them trade places
+            move = (b, -a, 0.0)
         up, down = (
             min((1 - chance[k] if u * sign > 0 else chance[k]) / abs(u) for k, u in zip(active, move) if u)
             for sign in (1, -1)
         )
         step = up if draw.random() * (up + down) < down else -down
         for k, u in zip(active, move):
-            chance[k] = min(1.0, max(0.0, chance[k] + step * u))
+            moved = chance[k] + step * u
+            chance[k] = 0.0 if moved < _ALMOST else 1.0 if moved > 1 - _ALMOST else moved
+    if land:
+        active += last
+        expected = sum(chance[k] * units[k][2] for k in active)
+        choices = product((0.0, 1.0), repeat=len(active))
+        best = min(choices, key=lambda ends: abs(sum(e * units[k][2] for e, k in zip(ends, active)) - expected))
+        for k, end in zip(active, best):
+            chance[k] = end
+    return chance
 
 
 def _decide(block: pd.DataFrame) -> pd.DataFrame:
-    block = block.sort_values(["id", "size"], ignore_index=True)
+    # Long documents are decided first, so that short ones remain for the landing.
+    block = block.sort_values(["size", "id"], ascending=[False, True], ignore_index=True)
     units = list(zip(block["chance"], block["rows"].astype(float), (block["rows"] * block["size"]).astype(float)))
     first = block.iloc[0]
     seed = f"{first['source']}/{first['round']}/{first['block']}/{first['blocks']}"
