@@ -57,13 +57,14 @@ def _cube(units: list[tuple[float, float, float]], seed: str, land: bool) -> lis
 
     A unit is (probability, rows, words). Three units leave one direction that
     changes neither total; a random move along it ends when one is decided. The
-    last two units stay undecided unless ``land`` is set: then the last LANDING
-    units are rounded together, so that the words come nearest to what was expected.
+    last two units stay undecided unless ``land`` is set: then they and a few more
+    of all lengths are rounded together, so that the words come nearest to what
+    was expected.
     """
     draw, chance = random.Random(seed), [p for p, _, _ in units]
     waiting, active = list(range(len(units) - 1, -1, -1)), []
-    last = waiting[: LANDING - 2] if land else []
-    del waiting[: len(last)]
+    last = waiting[:: max(1, -(-len(waiting) // (LANDING - 2)))] if land else []
+    waiting = [k for k in waiting if k not in last]
     while True:
         active = [k for k in active if 0 < chance[k] < 1]
         while len(active) < 3 and waiting:
@@ -93,7 +94,6 @@ def _cube(units: list[tuple[float, float, float]], seed: str, land: bool) -> lis
 
 
 def _decide(block: pd.DataFrame) -> pd.DataFrame:
-    # Long documents are decided first, so that short ones remain for the landing.
     block = block.sort_values(["size", "id"], ascending=[False, True], ignore_index=True)
     units = list(zip(block["chance"], block["rows"].astype(float), (block["rows"] * block["size"]).astype(float)))
     first = block.iloc[0]
