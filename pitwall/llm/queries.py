@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import conversations, mixing, near_duplicates, pii, quality, repeated_passages, text_stats
+from pitwall.llm import (
+    byte_pairs,
+    conversations,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    repeated_passages,
+    text_stats,
+)
 from pitwall.llm.tables import stored
 
 
@@ -61,3 +70,17 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     mixed = mixing.mix(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them."""
+    ranks = byte_pairs.read_ranks()
+    encoded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_pairs.decode(encoded.withColumn("kept ids", F.col("ids")), ranks)
+    written = F.array_join(F.col("kept ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("kept ids").cast("long").alias("n_tokens"),
+        F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
