@@ -28,8 +28,8 @@ from pitwall.llm.tables import stored
 from pitwall.llm.words import BASE, mix, slices, spans_hash, split_words
 
 ROWS, BANDS = 4, 24  # two texts of similarity 0.8 miss every band with a chance of 3 in a million
-RANGES, BITS = 1024, 2048  # samples and bits of an odd sketch
-DEVIATIONS = 4.0  # how far a sketch may fall short before its pair is discarded
+RANGES, BITS = 4096, 2048  # samples and bits of an odd sketch
+DEVIATIONS = 4.0  # standard deviations that a pair's sketches may be off before it is discarded
 OUTSIDERS = 512  # larger mixed buckets are split by further bands first
 
 SIGNATURE = "id long, n_shingles long, class_a long, class_b long, bands array<long>, sketch array<long>"
@@ -121,16 +121,26 @@ def _samples(n: Column) -> Column:
     return RANGES * (1 - F.exp(-n / RANGES))
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    return reduce(add, [F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(BITS // 64)])
+
+
 def _sketches_close(a: Column, b: Column, percent: int) -> Column:
-    """Whether two odd sketches allow the wanted similarity, given the sizes of their sets."""
+    """Whether two odd sketches allow the wanted similarity, given the sizes of their sets.
+
+    For sets of that similarity the number of differing samples follows from
+    the sizes; it varies only as far as samples are missing. Two differing
+    samples that share a bit cancel out, so the bitmaps differ in fewer bits.
+    """
     j = percent / 100
     union = (a["n_shingles"] + b["n_shingles"]) / (1 + j)
-    differ = _samples(a["n_shingles"]) + _samples(b["n_shingles"]) - 2 * j * _samples(union)
-    most = differ + DEVIATIONS * 2 * F.sqrt(j * (1 - j) * _samples(union))
-    odd = BITS / 2 * (1 - F.exp(-2 * most / BITS)) + DEVIATIONS * math.sqrt(BITS) / 4
-    bits = reduce(add, [F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(BITS // 64)])
+    missing = 1 - _samples(union) / union
+    samples = _samples(a["n_shingles"]) + _samples(b["n_shingles"]) - 2 * j * _samples(union)
+    samples += DEVIATIONS * 2 * F.sqrt(j * (1 - j) * _samples(union) * missing)
+    odd = BITS / 2 * (1 - F.exp(-2 * samples / BITS))
+    most = F.least(samples, odd + DEVIATIONS * F.sqrt(samples - odd)) + 1
     smaller, larger = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
-    return (100 * smaller >= percent * larger) & (bits <= odd)
+    return (100 * smaller >= percent * larger) & (_differing_bits(a, b) <= most)
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,19 +155,28 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int)
 
 
 def _first_pairs(buckets: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Each document of a bucket with the smallest id there, if their sketches agree."""
-    least = buckets.groupBy("key").agg(F.min("id").alias("a"))
-    pairs = buckets.join(least, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    """Compare each document of a bucket with two others there, the smallest id and a random one.
+
+    The random one differs between bands, so a document meets many of a large
+    group. Of those whose sketches agree, the smallest id and the nearest stay.
+    """
+    drawn = F.min_by("id", F.xxhash64("id", "band")).alias("drawn")
+    centres = buckets.groupBy("key").agg(F.min("id").alias("least"), drawn)
+    pairs = buckets.join(centres, "key").select("id", F.explode(F.array_distinct(F.array("least", "drawn"))).alias("a"))
+    pairs = pairs.where("id <> a").select(F.least("id", "a").alias("a"), F.greatest("id", "a").alias("b")).distinct()
     sides = [signed.select(F.col("id").alias(c), F.struct("n_shingles", "sketch").alias(f"of_{c}")) for c in "ab"]
-    close = pairs.join(sides[1], "b").join(sides[0], "a")
-    close = close.where(_sketches_close(F.col("of_a"), F.col("of_b"), percent))
-    return close.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    of_a, of_b = F.col("of_a"), F.col("of_b")
+    close = pairs.join(sides[1], "b").join(sides[0], "a").where(_sketches_close(of_a, of_b, percent))
+    close = close.select("a", "b", _differing_bits(of_a, of_b).alias("bits"))
+    ends = close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
+    best = ends.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.min_by("a", F.struct("bits", "a")))).alias("best"))
+    best = best.select("b", F.explode("best").alias("a"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of the buckets that still mix components, with what lies outside the largest one there."""
-    labels = components(links).select(F.col("node").alias("id"), "component")
-    rows = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
@@ -207,19 +226,18 @@ def near_duplicates(
     buckets = stored(rows.join(shared, "key"), "buckets")
 
     links = _confirmed(_first_pairs(buckets, firsts, percent), documents, size, percent)
-    most = OUTSIDERS
-    while not (mixed := _labelled(buckets, links)).isEmpty():
-        small = mixed.where(F.col("outside") <= most)
-        pairs = stored(_other_pairs(small, firsts, percent), "pairs")
+    labels, most = stored(components(links), "labels"), OUTSIDERS
+    while not (mixed := _mixed(buckets, labels)).isEmpty():
+        pairs = stored(_other_pairs(mixed.where(F.col("outside") <= most), firsts, percent), "pairs")
         if not pairs.isEmpty():
             links = links.union(_confirmed(pairs, documents, size, percent))
+            labels = stored(components(links), "labels")
         # Larger mixed buckets are split: similar documents share further bands as well.
         buckets = mixed.where(F.col("outside") > most).join(firsts.select("id", "bands"), "id")
         buckets = buckets.select("id", "band", "key", F.posexplode("bands").alias("next", "other")).where("next > band")
         buckets = buckets.select("id", F.lit(False).alias("single"), F.col("next").alias("band"), F.xxhash64("key", "other").alias("key"))
         buckets, most = stored(buckets, "split-buckets"), 8 * most
 
-    labels = components(links)
     labelled = classes.join(labels, F.col("first") == F.col("node"), "left")
     labelled = labelled.select("class_a", "class_b", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")

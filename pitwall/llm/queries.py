@@ -10,6 +10,7 @@ from pitwall.llm import (
     conversations,
     mixing,
     near_duplicates,
+    neighbours,
     pii,
     quality,
     repeated_passages,
@@ -84,3 +85,9 @@ def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written, 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
