@@ -244,3 +244,11 @@ def near_duplicates(
     return signed.join(labelled, ["class_a", "class_b"], "left").select(
         F.col("id").alias(id), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
     )
+
+
+def without_near_duplicates(
+    documents: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group, in all its columns and once only."""
+    kept = near_duplicates(documents, size, percent, id, text).where("kept").select(F.col(id).alias("kept id"))
+    return documents.join(kept, documents[f"`{id}`"] == F.col("kept id"), "left_semi").dropDuplicates([id])
