@@ -15,6 +15,7 @@ from pitwall.llm import (
     quality,
     repeated_passages,
     text_stats,
+    toxicity,
 )
 from pitwall.llm.tables import stored
 
@@ -91,3 +92,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw a fifth of the labels."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(documents.where(fold != 0).join(labels, "doc_id"))
+    scored = toxicity.with_scores(documents, model)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 2 << 20
+HASHED = 1 << 18  # words that are hashed at a time
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -103,7 +104,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     starts, ends = runs(~WHITE[data], offsets)
-    return Words(data, offsets, starts, ends, spans_hash(data, starts, ends), np.searchsorted(starts, offsets))
+    codes = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), HASHED):  # the sums behind the hashes take many bytes per byte of text
+        some, first = slice(k, k + HASHED), starts[k]
+        codes[some] = spans_hash(data[first : ends[some][-1]], starts[some] - first, ends[some] - first)
+    return Words(data, offsets, starts, ends, codes, np.searchsorted(starts, offsets))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
