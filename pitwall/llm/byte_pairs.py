@@ -2,7 +2,7 @@
 
 A text is split by a pattern. Each piece starts as single bytes, and the
 neighbouring parts whose concatenation ranks lowest are merged until no merge
-is left. Every distinct piece is merged once per task and then looked up;
+is left. Every distinct piece is merged once per worker process and then looked up;
 decoding concatenates the byte strings of the ids.
 """
 
@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 
@@ -25,7 +27,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 500  # bytes of a piece
-REMEMBERED = 1_000_000  # distinct pieces that a task remembers before it starts afresh
+REMEMBERED = 1_000_000  # distinct pieces that a process remembers before it starts afresh
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -82,13 +84,17 @@ class Encoder(dict):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.forget()
 
+    def __reduce__(self):
+        """Copies start without remembered pieces."""
+        return Encoder, (self.ranks, self.split.__self__.pattern)
+
     def forget(self) -> None:
         self.clear()
-        self.ids, self.starts = [], [0]
+        self.ids, self.starts = array("i"), array("q", [0])
 
     def __missing__(self, piece: str) -> int:
         self[piece] = place = len(self.starts) - 1
-        self.ids += merge(piece.encode(), self.ranks)
+        self.ids.extend(merge(piece.encode(), self.ranks))
         self.starts.append(len(self.ids))
         return place
 
@@ -98,7 +104,7 @@ class Encoder(dict):
             self.forget()
         pieces = [list(map(self.__getitem__, self.split(text or ""))) for text in texts]
         places = np.fromiter(chain.from_iterable(pieces), np.int64)
-        starts, ids = np.array(self.starts), np.array(self.ids, np.int32)
+        starts, ids = np.array(self.starts, np.int64), np.array(self.ids, np.int32)
         length = starts[places + 1] - starts[places]
         ends = np.cumsum(length)
         inside = np.arange(length.sum()) - np.repeat(ends - length, length)
@@ -122,10 +128,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
     The ranks are sent to every executor; their size is that of the vocabulary.
     """
     source, names, schema = _replaced(documents, text, ids, "array<int>")
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    # A worker process keeps its copy, and so the pieces it remembers, from task to task.
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for batch in slices(batches, "to convert"):
             found = encoder.encode(batch.column(len(names) - 1).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=names)
@@ -142,10 +149,18 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", data:
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(shared.value, pa.binary())
+        pieces = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             lists = batch.column(len(names) - 1)
-            texts = [None if own is None else b"".join(pieces.take(own.values).to_pylist()) for own in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=names)
+            length = np.asarray(lists.value_lengths().fill_null(0))
+            # Taken in order, the pieces of a text lie next to each other already.
+            _, ends, data = pieces.take(lists.flatten()).buffers()
+            bounds = np.frombuffer(ends, np.int64)[np.append(0, np.cumsum(length))]
+            missing = lists.is_null()
+            texts = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")]
+            )
+            texts = pa.compute.if_else(missing, pa.scalar(None, pa.large_binary()), texts)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts.cast(pa.binary())], names=names)
 
     return source.mapInArrow(run, schema)
