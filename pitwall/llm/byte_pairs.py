@@ -30,12 +30,12 @@ LONG = 500  # bytes of a piece
 REMEMBERED = 1_000_000  # distinct pieces that a process remembers before it starts afresh
 
 
-def read_ranks(path: str | None = None) -> dict[bytes, int]:
+def read_ranks(name: str = VOCABULARY, folder: str | None = None) -> dict[bytes, int]:
     """Byte strings and their ranks, which are also their ids, from a ``.tiktoken`` file.
 
-    The default is the file VOCABULARY in the folder named by TOKENIZER_DIR.
+    The folder defaults to the one that TOKENIZER_DIR names.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.llm import (
     byte_pairs,
     conversations,
+    language_model,
     mixing,
     near_duplicates,
     neighbours,
@@ -102,3 +103,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(documents.where(fold != 0).join(labels, "doc_id"))
     scored = toxicity.with_scores(documents, model)
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, by models that never saw a seventh of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    model = language_model.fit(documents.where(fold != 2), byte_pairs.read_ranks(language_model.VOCABULARY))
+    scored = language_model.with_scores(documents, model)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitwall.session import shared_folder
 
@@ -19,3 +20,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_folder(spark)}/llm/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, rows: int, text: str) -> DataFrame:
+    """About ``rows`` rows, drawn by a hash of the columns other than ``text``, the same in every run.
+
+    Never more than twice that, so the result may be collected.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    by = [F.col(f"`{c}`") for c in df.columns if c != text] or [F.col(f"`{text}`")]
+    drawn = F.pmod(F.xxhash64(*by), F.lit(1 << 30)) < int(share * (1 << 30))
+    return df.where(drawn).limit(2 * rows)
