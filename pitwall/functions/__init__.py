@@ -1,27 +1 @@
-"""Scalar column expressions."""
-
-from pitwall.functions.columns import (
-    add_lineage,
-    audit_timestamp,
-    concat_with_space,
-    full_name,
-    parse_race_timestamp,
-    position_score,
-    race_bucket,
-    rename_columns,
-    struct_field,
-    truncate_to_int,
-)
-
-__all__ = [
-    "add_lineage",
-    "audit_timestamp",
-    "concat_with_space",
-    "full_name",
-    "parse_race_timestamp",
-    "position_score",
-    "race_bucket",
-    "rename_columns",
-    "struct_field",
-    "truncate_to_int",
-]
+"""Column expressions shared by the loads and reports."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import feeds as fd
-from pitwall.operators.merge import MergeConflictError, upsert_all_columns
+from pitwall.operators.merge import upsert_all_columns
 from pitwall.operators.tables import (
     append_partitioned as append_rows,
     create_typed_table,
@@ -31,6 +31,7 @@ from pitwall.operators.tables import (
 )
 from pitwall.plans import dominance, laps, reports, validation
 from pitwall.plans.derived import refresh_touched_seasons as touched_rows
+from pitwall.plans.ingest import load_feed
 from pitwall.plans.pipeline import STEPS, load_all_drops as build_warehouse, rerun_drop as rerun
 from pitwall.plans.race_partitions import (
     RESULTS_COLUMNS,
@@ -40,7 +41,7 @@ from pitwall.plans.race_partitions import (
     results_batch,
     upsert_results,
 )
-from pitwall.plans.warehouse import Warehouse, table_counts
+from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts
 from pitwall.session import shared_folder
 from pitwall.sources.landing import LandingTables
 
@@ -65,21 +66,33 @@ def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(root=f"{_app_folder(spark)}/scratch/{label}-{token}", name=f"pw_{label}_{token}")
 
 
-def warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """The application's warehouse built from ``feeds_dir``; built on first use."""
-    key = (spark.sparkContext.applicationId, feeds_dir)
+def warehouse(spark: SparkSession, feeds_dir: str, until: str | None = None) -> Warehouse:
+    """The application's warehouse built from the drops of ``feeds_dir`` up to ``until``; built on first use."""
+    until = None if until == LAST_DROP else until
+    key = (spark.sparkContext.applicationId, f"{feeds_dir}@{until}" if until else feeds_dir)
     # Tables are bucketed by race and driver; let joins and groupings on more keys use that layout.
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     if key not in _BUILT:
-        slug = _slug(feeds_dir)
+        slug = _slug(key[1])
         wh = Warehouse(root=f"{_app_folder(spark)}/warehouse-{slug}", name=f"pw_{slug}")
-        build_warehouse(spark, wh, LandingTables(feeds_dir))
+        build_warehouse(spark, wh, LandingTables(feeds_dir), until=until)
         _BUILT[key] = wh
     return _BUILT[key]
 
 
-def _read(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
-    return warehouse(spark, feeds_dir).read(spark, table)
+def _read(spark: SparkSession, feeds_dir: str, table: str, until: str | None = None) -> DataFrame:
+    return warehouse(spark, feeds_dir, until).read(spark, table)
+
+
+def _load_alone(spark: SparkSession, feeds_dir: str, feed: str, file_date: str, data_source: str) -> DataFrame:
+    """One processed table after its own feed's drops up to ``file_date``; no other feed is read."""
+    wh = open_warehouse(spark, scratch_warehouse(spark, feed))
+    source = LandingTables(feeds_dir)
+    snapshot = fd.FEEDS[feed].kind == fd.SNAPSHOT
+    for day in source.drop_dates(spark):
+        if day == file_date or (day < file_date and not snapshot):
+            load_feed(spark, wh, source, feed, day, data_source)
+    return wh.read(spark, feed)
 
 
 # Whole-warehouse jobs ---------------------------------------------------------------------
@@ -90,9 +103,9 @@ def load_all_drops(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return table_counts(spark, warehouse(spark, feeds_dir), list(STEPS))
 
 
-def ingest_drop(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Row counts of the eight processed tables after the last drop's load."""
-    return table_counts(spark, warehouse(spark, feeds_dir), list(fd.FEEDS))
+def ingest_drop(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
+    """Row counts of the eight processed tables after the drop's load."""
+    return table_counts(spark, warehouse(spark, feeds_dir, file_date), list(fd.FEEDS))
 
 
 def rerun_drop(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
@@ -106,36 +119,52 @@ def rerun_drop(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP)
 # Processed tables ------------------------------------------------------------------------
 
 
-def ingest_circuits(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "circuits")
+def ingest_circuits(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "circuits", file_date, data_source)
 
 
-def ingest_races(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "races")
+def ingest_races(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "races", file_date, data_source)
 
 
-def ingest_constructors(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "constructors")
+def ingest_constructors(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "constructors", file_date, data_source)
 
 
-def ingest_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "drivers")
+def ingest_drivers(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "drivers", file_date, data_source)
 
 
-def ingest_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "results")
+def ingest_results(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "results", file_date, data_source)
 
 
-def ingest_pit_stops(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "pit_stops")
+def ingest_pit_stops(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "pit_stops", file_date, data_source)
 
 
-def ingest_lap_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "lap_times")
+def ingest_lap_times(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "lap_times", file_date, data_source)
 
 
-def ingest_qualifying(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _read(spark, feeds_dir, "qualifying")
+def ingest_qualifying(
+    spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP, data_source: str = ""
+) -> DataFrame:
+    return _load_alone(spark, feeds_dir, "qualifying", file_date, data_source)
 
 
 # Presentation tables ----------------------------------------------------------------------
@@ -159,38 +188,44 @@ def calculated_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def refresh_touched_seasons(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
     """Every stored race result of the seasons the drop touched."""
-    return touched_rows(_read(spark, feeds_dir, "race_results"), file_date)
+    return touched_rows(_read(spark, feeds_dir, "race_results", file_date), file_date)
 
 
 # Dominance --------------------------------------------------------------------------------
 
 
-def dominant_drivers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.dominant_drivers(_read(spark, feeds_dir, "calculated_race_results"))
+def dominant_drivers(spark: SparkSession, feeds_dir: str, minimum: int = dominance.DRIVER_MINIMUM) -> DataFrame:
+    return dominance.dominant_drivers(_read(spark, feeds_dir, "calculated_race_results"), minimum)
 
 
-def dominant_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.dominant_teams(_read(spark, feeds_dir, "calculated_race_results"))
+def dominant_teams(spark: SparkSession, feeds_dir: str, minimum: int = dominance.TEAM_MINIMUM) -> DataFrame:
+    return dominance.dominant_teams(_read(spark, feeds_dir, "calculated_race_results"), minimum)
 
 
-def dominant_drivers_ranked(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.dominant_drivers_ranked(_read(spark, feeds_dir, "calculated_race_results"))
+def dominant_drivers_ranked(spark: SparkSession, feeds_dir: str, minimum: int = dominance.DRIVER_MINIMUM) -> DataFrame:
+    return dominance.dominant_drivers_ranked(_read(spark, feeds_dir, "calculated_race_results"), minimum)
 
 
-def dominant_teams_ranked(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.dominant_teams_ranked(_read(spark, feeds_dir, "calculated_race_results"))
+def dominant_teams_ranked(spark: SparkSession, feeds_dir: str, minimum: int = dominance.TEAM_MINIMUM) -> DataFrame:
+    return dominance.dominant_teams_ranked(_read(spark, feeds_dir, "calculated_race_results"), minimum)
 
 
-def top10_drivers_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.top_drivers_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=10)
+def top10_drivers_by_season(
+    spark: SparkSession, feeds_dir: str, k: int = 10, minimum: int = dominance.DRIVER_MINIMUM
+) -> DataFrame:
+    return dominance.top_drivers_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
 
 
-def top5_teams_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=5)
+def top5_teams_by_season(
+    spark: SparkSession, feeds_dir: str, k: int = 5, minimum: int = dominance.TEAM_MINIMUM
+) -> DataFrame:
+    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
 
 
-def top10_teams_by_season(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=10)
+def top10_teams_by_season(
+    spark: SparkSession, feeds_dir: str, k: int = 10, minimum: int = dominance.TEAM_MINIMUM
+) -> DataFrame:
+    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
 
 
 # Reports ----------------------------------------------------------------------------------
@@ -255,6 +290,14 @@ def lap_times_enriched(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return laps.lap_times_enriched(_read(spark, feeds_dir, "lap_times"), _read(spark, feeds_dir, "race_results"))
 
 
+def lap_time_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return laps.lap_time_consistency(_read(spark, feeds_dir, "lap_times"), _read(spark, feeds_dir, "pit_stops"))
+
+
+def pit_stop_lap_loss(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return laps.pit_stop_lap_loss(_read(spark, feeds_dir, "lap_times"), _read(spark, feeds_dir, "pit_stops"))
+
+
 def approx_lap_time_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return laps.approx_lap_time_quantiles(_read(spark, feeds_dir, "lap_times"), _read(spark, feeds_dir, "races"))
 
@@ -311,7 +354,10 @@ def reload_race_partitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def upsert_all_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The first drop's raw results as target, the last drop's as batch, merged by (resultId, raceId)."""
+    """The first drop's raw results as target, the last drop's as batch, merged by (resultId, raceId).
+
+    Raises ``MergeConflictError`` when several batch rows match one target row.
+    """
     source = LandingTables(feeds_dir)
     wh = scratch_warehouse(spark, "upsert")
     db = wh.database("processed")
@@ -322,28 +368,23 @@ def upsert_all_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feed = source.read_all(spark, fd.RESULTS)
     append_rows(spark, feed.where(F.col("file_date") == FIRST_DROP).withColumn(fd.RACE_BUCKET, bucket), table)
     batch = feed.where(F.col("file_date") == LAST_DROP).withColumn(fd.RACE_BUCKET, bucket)
-    try:
-        upsert_all_columns(spark, table, batch, ("resultId", "raceId"))
-    except MergeConflictError:
-        pass
+    upsert_all_columns(spark, table, batch, ("resultId", "raceId"))
     return spark.table(table).drop(fd.RACE_BUCKET)
 
 
 def write_parquet(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Exports race_results to a Parquet folder (twice, replacing) and reads it back."""
+    """Exports race_results to a Parquet folder and reads it back."""
     rows = _read(spark, feeds_dir, "race_results")
     path = f"{_app_folder(spark)}/exports/race_results-{uuid.uuid4().hex[:10]}"
     export_parquet(rows, path)
-    export_parquet(rows, path)
     return read_parquet_export(spark, path, rows.schema)
 
 
 def write_parquet_partitioned(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Exports race_results split by season (twice, replacing) and reads it back with its schema."""
+    """Exports race_results split by season and reads it back with its schema."""
     rows = _read(spark, feeds_dir, "race_results")
     path = f"{_app_folder(spark)}/exports/race_results_by_season-{uuid.uuid4().hex[:10]}"
     export_parquet_partitioned(rows, path, "race_year")
-    export_parquet_partitioned(rows, path, "race_year")
     return read_parquet_export(spark, path, rows.schema)
 
 

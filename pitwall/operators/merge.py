@@ -10,8 +10,8 @@ touches:
 3. follow SQL ``MERGE`` rules: fail before writing when several batch rows
    match one target row; never match null keys; insert every unmatched
    batch row, repeats included;
-4. compute the touched partitions' new contents with one left join and one
-   anti join, and overwrite just those partitions (dynamic partition
+4. compute the touched partitions' new contents with one full outer join,
+   and overwrite just those partitions (dynamic partition
    overwrite: the job writes to a staging area and swaps partitions in at
    commit, so a failed job leaves the table as it was);
 5. drop touched partitions left with no rows.
@@ -80,19 +80,17 @@ def bucket_spec(spark: SparkSession, table: str) -> tuple[list[str], int]:
 
 
 def write_distribution(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    """Clusters rows by the table's bucket before a write.
+    """Clusters rows by the table's bucket, or by its partition if it has no buckets, before a write.
 
-    Each bucket then sits in one task, which writes one file per partition,
-    instead of every task writing a small file for every bucket it happens to
-    hold. The shuffle keys on the computed bucket id rather than the bucket
-    columns, so the optimizer cannot drop it as already satisfied by a
-    bucketed read that it later decides not to use.
+    Each bucket then has a task of its own, which writes one file per
+    partition, instead of every task writing a small file for every bucket or
+    partition it happens to hold.
     """
     cols, n = bucket_spec(spark, table)
-    if not n:
-        return df
-    bucket_id = F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(n))
-    return df.repartition(n, bucket_id)
+    if n:
+        return df.repartitionById(n, F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(n)))
+    parts = partition_columns(spark, table)
+    return df.repartition(*parts) if parts else df
 
 
 def stored_partitions(spark: SparkSession, table: str) -> int:
@@ -144,11 +142,7 @@ def drop_partition_values(spark: SparkSession, table: str, part_cols: Sequence[s
     each of its partitions is first overwritten with no rows, which deletes
     them, and then forgotten.
     """
-    specs = []
-    for r in rows:
-        if any(v is None for v in r):
-            continue
-        specs.append(", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(part_cols, r)))
+    specs = [", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(part_cols, r)) for r in rows]
     if not specs:
         return 0
     if spark.catalog.getTable(table).tableType != "MANAGED":
@@ -158,11 +152,14 @@ def drop_partition_values(spark: SparkSession, table: str, part_cols: Sequence[s
         spark.createDataFrame([], schema).createOrReplaceTempView(view)
         for spec in specs:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
+        spark.catalog.dropTempView(view)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(f'PARTITION ({spec})' for spec in specs)}")
     return len(specs)
 
 
 def _sql_literal(v) -> str:
+    if v is None:
+        return "null"
     if isinstance(v, str):
         return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(v)
@@ -188,13 +185,12 @@ def merge_into(
     part_cols = partition_columns(spark, table)
     if not part_cols:
         raise ValueError(f"{table} is not partitioned; merges rewrite partitions")
+    if stored_partitions(spark, table) == 0:
+        rows = batch.alias("s").select(*[inserted_value(c).alias(c) for c in target_cols])
+        write_distribution(spark, table, rows).write.insertInto(table)
+        return MergeReport(table, None, 0)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if stored_partitions(spark, table) == 0:
-            rows = batch.alias("s").select(*[inserted_value(c).alias(c) for c in target_cols])
-            write_distribution(spark, table, rows).write.insertInto(table)
-            return MergeReport(table, None, 0)
-
         target = spark.table(table)
         batch_parts = [tuple(r) for r in batch.select(*part_cols).distinct().collect()]
         touched = set(batch_parts)
@@ -230,28 +226,41 @@ def merge_into(
             )
             emptied = sorted(extra - {tuple(r) for r in survivors}, key=str)
 
-        s = batch.withColumn("__matched", F.lit(True))
-        updated = scope.alias("t").join(s.alias("s"), _key_condition("t", "s", keys, null_safe), "left")
-        updated = updated.select(
+        both = scope.withColumn("__stored", F.lit(True)).alias("t").join(
+            batch.withColumn("__sent", F.lit(True)).alias("s"), _key_condition("t", "s", keys, null_safe), "full_outer"
+        )
+        stored, sent = F.col("t.__stored").isNotNull(), F.col("s.__sent").isNotNull()
+        merged = both.select(
             *[
-                F.when(F.col("s.__matched").isNotNull(), matched_value(c)).otherwise(F.col(f"t.{c}")).alias(c)
+                F.when(stored & sent, matched_value(c)).when(stored, F.col(f"t.{c}")).otherwise(inserted_value(c)).alias(c)
                 for c in target_cols
             ]
         )
-        inserted = (
-            batch.alias("s")
-            .join(scope.select(*keys).alias("t"), _key_condition("s", "t", keys, null_safe), "left_anti")
-            .alias("s")
-            .select(*[inserted_value(c).alias(c) for c in target_cols])
-        )
         with dynamic_partition_overwrite(spark):
-            write_distribution(spark, table, updated.unionByName(inserted)).write.insertInto(table, overwrite=True)
+            write_distribution(spark, table, merged).write.insertInto(table, overwrite=True)
         dropped = drop_partition_values(spark, table, part_cols, emptied)
         return MergeReport(table, sorted(touched, key=str), dropped)
     finally:
         batch.unpersist()
 
 
+def delete_rows(spark: SparkSession, table: str, doomed: DataFrame, keys: Sequence[str]) -> None:
+    """Removes the rows whose keys and partition are in ``doomed``, rewriting only their partitions."""
+    part_cols = partition_columns(spark, table)
+    doomed = doomed.select(*dict.fromkeys([*keys, *part_cols])).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = {tuple(r) for r in doomed.select(*part_cols).distinct().collect()}
+        scope = spark.table(table).where(partition_filter(part_cols, touched))
+        kept = scope.alias("t").join(doomed.alias("s"), _key_condition("t", "s", keys, False), "left_anti")
+        left = {tuple(r) for r in kept.select(*part_cols).distinct().collect()}
+        if left:
+            with dynamic_partition_overwrite(spark):
+                write_distribution(spark, table, kept).write.insertInto(table, overwrite=True)
+        drop_partition_values(spark, table, part_cols, sorted(touched - left, key=str))
+    finally:
+        doomed.unpersist()
+
+
 def upsert_all_columns(
     spark: SparkSession,
     table: str,

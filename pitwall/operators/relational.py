@@ -24,10 +24,6 @@ def semi_join(df: DataFrame, keep: DataFrame, on: Sequence[str] | str) -> DataFr
 # Aggregations -------------------------------------------------------------------------
 
 
-def grouped_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias))
-
-
 def conditional_count(predicate: Column) -> Column:
     """Counts rows meeting a predicate; 0 when none do."""
     return F.count(F.when(predicate, F.lit(1)))

@@ -8,15 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keeps the listed columns, in the listed order."""
-    return df.select(*columns)
-
-
-def drop_columns(df: DataFrame, *columns: str) -> DataFrame:
-    return df.drop(*columns)
-
-
 def filter_batch(df: DataFrame, file_date: str, column: str = "file_date") -> DataFrame:
     """Rows last written by one drop."""
     return df.where(F.col(column) == F.lit(file_date))
@@ -46,8 +37,3 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     order_cols = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of a column, as a one-column DataFrame."""
-    return df.select(column).where(F.col(column).isNotNull()).distinct()

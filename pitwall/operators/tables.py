@@ -41,14 +41,6 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     write_distribution(spark, table, align_to_table(spark, table, df)).write.insertInto(table, overwrite=True)
 
 
-def create_partitioned_table(spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str]) -> bool:
-    """First load: creates the table from the batch, partitioned; returns False if it already existed."""
-    if spark.catalog.tableExists(table):
-        return False
-    df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
-    return True
-
-
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replaces only the partitions present in ``df``; the others keep their files."""
     aligned = write_distribution(spark, table, align_to_table(spark, table, df))
@@ -72,12 +64,6 @@ def drop_partitions(spark: SparkSession, table: str, values: DataFrame) -> int:
     return drop_partition_values(spark, table, part_cols, rows)
 
 
-def temp_view(df: DataFrame, name: str) -> str:
-    """Names a query for later SQL statements in the same session."""
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
     """Moves the partition column to the end, as a positional insert needs."""
     others = [c for c in df.columns if c != partition_column]

@@ -18,7 +18,6 @@ from pitwall.operators.relational import (
     sort_multi_key,
     top_k_with_ties,
 )
-from pitwall.operators.tables import temp_view
 
 DRIVER_MINIMUM = 50
 TEAM_MINIMUM = 100
@@ -72,28 +71,3 @@ def top_drivers_by_season(calculated: DataFrame, k: int = 10, minimum: int = DRI
 def top_teams_by_season(calculated: DataFrame, k: int = 5, minimum: int = TEAM_MINIMUM) -> DataFrame:
     """Season figures of the all-time top ``k`` teams (more when tied), no per-season minimum."""
     return _by_season(calculated, dominant_teams_ranked(calculated, minimum), "team_name", "team_rank", k)
-
-
-# Season trend of the leaders, written in SQL over the views that
-# :func:`register_dominance_views` names; it gives the same rows as
-# :func:`top_drivers_by_season` with k = 10.
-TOP10_DRIVERS_BY_SEASON_VIEW_SQL = """
-SELECT race_year, driver_name, count(1) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
-       CAST(sum(calculated_points) AS DOUBLE) / count(1) AS avg_points
-FROM calculated_race_results_view
-WHERE driver_name IN (SELECT driver_name FROM dominant_drivers_view WHERE driver_rank <= 10)
-GROUP BY race_year, driver_name
-ORDER BY race_year, avg_points DESC
-"""
-
-
-def register_dominance_views(
-    spark: SparkSession, calculated: DataFrame, driver_minimum: int = DRIVER_MINIMUM,
-    team_minimum: int = TEAM_MINIMUM,
-) -> list[str]:
-    """Names the scored finishes and both ranked leaderboards as temp views for SQL reports."""
-    return [
-        temp_view(calculated, "calculated_race_results_view"),
-        temp_view(dominant_drivers_ranked(calculated, driver_minimum), "dominant_drivers_view"),
-        temp_view(dominant_teams_ranked(calculated, team_minimum), "dominant_teams_view"),
-    ]

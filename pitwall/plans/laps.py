@@ -105,3 +105,35 @@ def approx_distinct_drivers_by_season(results: DataFrame, races: DataFrame) -> D
     return seasons.groupBy("race_year").agg(
         F.approx_count_distinct("driver_id", DISTINCT_RSD).cast("bigint").alias("drivers")
     )
+
+
+def _laps_with_stops(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Timed laps with the driver's median time in the race and whether the driver stopped in that lap."""
+    timed = laps.where(F.col("milliseconds").isNotNull()).select("race_id", "driver_id", "lap", "milliseconds")
+    stops = pit_stops.select("race_id", "driver_id", "lap").distinct().withColumn("stopped", F.lit(True))
+    median = timed.groupBy("race_id", "driver_id").agg(F.median("milliseconds").alias("median_ms"))
+    return timed.join(stops, ["race_id", "driver_id", "lap"], "left").join(median, ["race_id", "driver_id"])
+
+
+def lap_time_consistency(laps: DataFrame, pit_stops: DataFrame, slowest: float = 1.1) -> DataFrame:
+    """Per race and driver, how much the lap times of undisturbed laps vary.
+
+    Laps with a pit stop are left out, as are laps slower than ``slowest``
+    times the driver's median, such as those behind a safety car.
+    """
+    free = _laps_with_stops(laps, pit_stops).where(
+        F.col("stopped").isNull() & (F.col("milliseconds") <= slowest * F.col("median_ms"))
+    )
+    return free.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.avg("milliseconds").alias("mean_ms"),
+        F.stddev_pop("milliseconds").alias("spread_ms"),
+    )
+
+
+def pit_stop_lap_loss(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver, the time that laps with a pit stop took beyond the driver's median lap."""
+    stopped = _laps_with_stops(laps, pit_stops).where("stopped")
+    return stopped.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stop_laps"), F.sum(F.col("milliseconds") - F.col("median_ms")).alias("lost_ms")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pitwall import feeds as fd
 from pitwall.plans.derived import REFRESHERS
 from pitwall.plans.ingest import FAILED, load_feed_report
-from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts
+from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts, table_fingerprint
 from pitwall.sources.landing import FeedSource
 
 STEPS: tuple[str, ...] = tuple(fd.FEEDS) + fd.DERIVED_TABLES
@@ -70,7 +70,8 @@ def load_drop(
     """Runs the drop's feed loads, then its derived-table refreshes; returns each step's outcome.
 
     The refreshes read only the results partitions the drop's results load
-    rewrote, since every row the drop wrote lies in one of them.
+    rewrote, since every row the drop wrote lies in one of them. After a first
+    or a failed load they look through all partitions for the drop's stored rows.
     """
     outcomes: dict[str, str] = {}
     scope = None
@@ -78,7 +79,7 @@ def load_drop(
         if step in fd.FEEDS:
             outcome, report = load_feed_report(spark, wh, source, step, file_date, data_source, clock)
             if step == fd.RESULTS.name:
-                scope = report.partitions if report is not None else ([] if outcome == FAILED else None)
+                scope = report.partitions if report is not None else None
         else:
             REFRESHERS[step](spark, wh, file_date, clock, scope)
             outcome = "loaded"
@@ -89,14 +90,15 @@ def load_drop(
 
 
 def load_all_drops(
-    spark: SparkSession, wh: Warehouse, source: FeedSource, data_source: str = "", clock: Column | None = None
+    spark: SparkSession, wh: Warehouse, source: FeedSource, data_source: str = "", clock: Column | None = None,
+    until: str | None = None,
 ) -> DataFrame:
-    """Builds or resumes the warehouse: every drop in date order, twelve steps each.
+    """Builds or resumes the warehouse: every drop up to ``until`` in date order, twelve steps each.
 
     Returns the row count of each of the twelve stored tables.
     """
     open_warehouse(spark, wh)
-    dates = source.drop_dates(spark)
+    dates = [d for d in source.drop_dates(spark) if until is None or d <= until]
     done = completed_drops(spark, wh)
     pending = [d for d in dates if d not in done]
     if pending:
@@ -113,9 +115,15 @@ def rerun_drop(
     """Loads an already loaded drop again and reports each table's outcome and row count.
 
     A feed whose batch repeats a merge key that is already stored fails and
-    keeps its table unchanged; every other step reports ``same``.
+    keeps its table unchanged. Every other table is compared with its state
+    before: ``same`` if all rows are equal but for load times, else ``changed``.
     """
+    before = {name: table_fingerprint(spark, wh, name) for name in STEPS}
     outcomes = load_drop(spark, wh, source, file_date, data_source, clock)
+    status = {}
+    for name, outcome in outcomes.items():
+        same = table_fingerprint(spark, wh, name) == before[name]
+        status[name] = "failed" if outcome == FAILED else "same" if same else "changed"
+    by_table = F.create_map(*[F.lit(x) for pair in status.items() for x in pair])
     counts = table_counts(spark, wh, list(STEPS))
-    status = F.create_map(*[x for s, o in outcomes.items() for x in (F.lit(s), F.lit("failed" if o == FAILED else "same"))])
-    return counts.select("table_name", status[F.col("table_name")].alias("outcome"), "row_count")
+    return counts.select("table_name", by_table[F.col("table_name")].alias("outcome"), "row_count")

@@ -1,9 +1,7 @@
 """Checks run on delivered feeds before loading; nothing is written.
 
-Each referring feed is scanned once: all of its reference columns are
-checked in one pass against the same drop's id lists (small dimension
-snapshots, which Spark broadcasts when they are small), and the counters
-are unpivoted into report rows.
+Each checked feed is scanned once, and its rows are counted per id or key
+before anything is joined.
 """
 
 from __future__ import annotations
@@ -46,51 +44,56 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source: FeedSource) -> DataFrame:
-    """Rows per (feed, reference column, drop) and how many hold a null or unknown id."""
-    out = []
+    """Rows per (feed, reference column, drop) and how many hold a null or unknown id.
+
+    Ids are counted before they meet the id lists, so an id that many rows
+    share is one row in the join.
+    """
+    known = _union(
+        [
+            source.read_all(spark, fd.FEEDS[table])
+            .select(F.lit(table).alias("known_table"), "file_date", F.col(column).alias("id"))
+            .where(F.col("id").isNotNull())
+            .distinct()
+            for table, column in dict.fromkeys((r[2], r[3]) for r in REFERENCES)
+        ]
+    ).withColumn("known", F.lit(True))
+    counts = []
     for table in dict.fromkeys(r[0] for r in REFERENCES):
         refs = [r for r in REFERENCES if r[0] == table]
-        rows = source.read_all(spark, fd.FEEDS[table]).select("file_date", *[r[1] for r in refs])
-        for _, col, ref_table, ref_col in refs:
-            known = (
-                source.read_all(spark, fd.FEEDS[ref_table])
-                .select(F.col("file_date").alias("__drop"), F.col(ref_col).alias(f"__known_{col}"))
-                .where(F.col(f"__known_{col}").isNotNull())
-                .distinct()
-            )
-            on = (F.col("file_date") == F.col("__drop")) & (F.col(col) == F.col(f"__known_{col}"))
-            rows = rows.join(known, on, "left").drop("__drop")
-        counters = [F.count(F.lit(1)).alias("rows")] + [
-            F.count(F.when(F.col(f"__known_{r[1]}").isNull(), 1)).alias(f"orphans_{r[1]}") for r in refs
-        ]
-        agg = rows.groupBy("file_date").agg(*counters)
-        for _, col, _, _ in refs:
-            out.append(
-                agg.select(
-                    F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "file_date",
-                    F.col("rows").cast("bigint").alias("rows"),
-                    F.col(f"orphans_{col}").cast("bigint").alias("orphans"),
-                )
-            )
-    return _union(out)
+        ids = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("known_table"), F.col(c).alias("id")) for _, c, to, _ in refs]
+        )
+        rows = source.read_all(spark, fd.FEEDS[table]).select("file_date", F.inline(ids))
+        per_id = rows.groupBy("file_date", "column_name", "known_table", "id").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(per_id.select(F.lit(table).alias("table_name"), "*"))
+    checked = _union(counts).join(known, ["known_table", "file_date", "id"], "left")
+    orphan = F.when(F.col("known").isNull(), F.col("n")).otherwise(0)
+    return checked.groupBy("table_name", "column_name", "file_date").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.sum(orphan).cast("bigint").alias("orphans")
+    )
 
 
 def duplicate_keys_report(spark: SparkSession, source: FeedSource) -> DataFrame:
-    """Per increment feed, key and drop: rows, keys held by several rows, and exact repeats."""
+    """Per increment feed, key and drop: rows, keys held by several rows, and exact repeats.
+
+    Equal rows are counted first; the keys are then counted over what is left.
+    """
     out = []
-    for table, key in CHECKED_KEYS:
+    for table in dict.fromkeys(t for t, _ in CHECKED_KEYS):
+        keys = [key for t, key in CHECKED_KEYS if t == table]
         rows = source.read_all(spark, fd.FEEDS[table])
-        per_key = rows.groupBy("file_date", *key).agg(F.count(F.lit(1)).alias("n"))
-        key_stats = per_key.groupBy("file_date").agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.count(F.when(F.col("n") >= 2, 1)).cast("bigint").alias("repeated_keys"),
+        distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+        named = F.array(
+            *[F.struct(F.lit(",".join(k)).alias("key_name"), F.to_json(F.struct(*k)).alias("key")) for k in keys]
         )
-        distinct_rows = rows.distinct().groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-        stats = key_stats.join(distinct_rows, "file_date")
+        per_key = distinct.select("file_date", "__n", F.inline(named)).groupBy("file_date", "key_name", "key")
+        per_key = per_key.agg(F.sum("__n").alias("n"), F.count(F.lit(1)).alias("different"))
         out.append(
-            stats.select(
-                F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"), "file_date", "rows",
-                "repeated_keys", (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
-            )
+            per_key.groupBy("file_date", "key_name").agg(
+                F.sum("n").cast("bigint").alias("rows"),
+                F.count(F.when(F.col("n") >= 2, 1)).cast("bigint").alias("repeated_keys"),
+                F.sum(F.col("n") - F.col("different")).cast("bigint").alias("exact_repeats"),
+            ).select(F.lit(table).alias("table_name"), "key_name", "file_date", "rows", "repeated_keys", "exact_repeats")
         )
     return _union(out)

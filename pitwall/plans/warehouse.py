@@ -220,7 +220,8 @@ def layer_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     parts = []
     for layer in (RAW, PROCESSED, PRESENTATION):
         db = wh.database(layer)
-        tables = [t.name for t in spark.catalog.listTables(db)] if spark.catalog.databaseExists(db) else []
+        stored = spark.catalog.listTables(db) if spark.catalog.databaseExists(db) else []
+        tables = [t.name for t in stored if not t.isTemporary]  # the list names the session's views too
         label = [F.lit(layer).alias("layer"), F.lit(len(tables)).cast("bigint").alias("table_count")]
         counts = [spark.table(f"{db}.{t}").select(F.lit(1).alias("one")) for t in tables]
         if counts:
@@ -236,6 +237,16 @@ def layer_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
+LOAD_TIMES = ("ingestion_date", "created_date", "updated_date")
+
+
+def table_fingerprint(spark: SparkSession, wh: Warehouse, name: str) -> tuple:
+    """Row count and sum of row hashes of a stored table, load times left out."""
+    rows = spark.table(wh.table(name))
+    row_hash = F.xxhash64(*[c for c in rows.columns if c not in LOAD_TIMES]).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
 def table_counts(spark: SparkSession, wh: Warehouse, names: list[str]) -> DataFrame:
     """Row count of each named stored table, as (table_name, row_count)."""
     parts = [

@@ -62,13 +62,3 @@ def register_raw_tables(
             )
         )
     return reduce(lambda a, b: a.unionByName(b), counts)
-
-
-def read_table_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Reads a stored table by location."""
-    return spark.read.format(fmt).load(path)
-
-
-def read_table_name(spark: SparkSession, name: str) -> DataFrame:
-    """Reads a catalog table by name."""
-    return spark.table(name)

@@ -2,13 +2,13 @@
 
 New drops land as folders ``<incoming>/file_date=<drop>/`` of JSON-lines
 result files. A Structured Streaming file source picks them up; each
-micro-batch is split by drop and every drop is deduplicated and upserted, in
-date order, exactly as the batch load does.
+micro-batch names the drops that have new files. Each of those is read whole
+from its folder, deduplicated and upserted, in date order, exactly as the
+batch load does, so a drop may arrive in any number of parts.
 
 Restarts: the stream's checkpoint records which files were consumed, and the
-sink records which drops it applied. A micro-batch replayed after a stop
-between the write and the checkpoint commit finds its drops already applied
-and skips them, so no drop is applied twice and none is skipped.
+sink records which drops each micro-batch applied. A micro-batch replayed
+after a stop between the write and the checkpoint commit skips those.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import feeds as fd
-from pitwall.operators.merge import MergeConflictError, upsert_all_columns
+from pitwall.operators.merge import MergeConflictError, delete_rows, upsert_all_columns
 from pitwall.plans.ingest import FAILED, LOADED, prepare_feed
 from pitwall.plans.warehouse import Warehouse, open_warehouse
 
@@ -35,12 +35,13 @@ def incoming_schema(feed: fd.FeedSpec) -> T.StructType:
     return T.StructType(feed.raw_schema.fields + [T.StructField("file_date", T.StringType())])
 
 
-def applied_drops(spark: SparkSession, log_path: str) -> set[str]:
+def applied_drops(spark: SparkSession, log_path: str) -> set[tuple[int, str]]:
+    """The (micro-batch, drop) pairs that the sink has applied."""
     try:
-        rows = spark.read.schema(APPLIED_SCHEMA).parquet(log_path).select("file_date").distinct().collect()
+        rows = spark.read.schema(APPLIED_SCHEMA).parquet(log_path).select("batch_id", "file_date").distinct().collect()
     except AnalysisException:
         return set()
-    return {r.file_date for r in rows}
+    return {(r.batch_id, r.file_date) for r in rows}
 
 
 def _record(spark: SparkSession, log_path: str, file_date: str, outcome: str, batch_id: int) -> None:
@@ -50,29 +51,33 @@ def _record(spark: SparkSession, log_path: str, file_date: str, outcome: str, ba
 
 
 def apply_results_batch(
-    spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int, log_path: str, data_source: str = ""
+    spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int, log_path: str, incoming: str,
+    data_source: str = "",
 ) -> list[str]:
-    """Upserts each not-yet-applied drop of a micro-batch, in date order; returns the drops applied."""
-    batch = batch.persist()
-    try:
-        dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date)
-        done = applied_drops(spark, log_path)
-        applied = []
-        for d in dates:
-            if d in done:
-                continue
-            raw = batch.where(F.col("file_date") == d).drop("file_date")
-            rows = prepare_feed(fd.RESULTS, raw, d, data_source, wh.race_bucket_width)
-            try:
-                upsert_all_columns(spark, wh.table("results"), rows, fd.RESULTS.merge_key)
-                outcome = LOADED
-            except MergeConflictError:
-                outcome = FAILED
-            _record(spark, log_path, d, outcome, batch_id)
-            applied.append(d)
-        return applied
-    finally:
-        batch.unpersist()
+    """Upserts each drop that the micro-batch brings files of, in date order; returns the drops applied."""
+    dates = sorted(r.file_date for r in batch.select("file_date").distinct().collect() if r.file_date)
+    log = applied_drops(spark, log_path)
+    applied = []
+    for d in dates:
+        if (batch_id, d) in log:
+            continue
+        raw = spark.read.schema(fd.RESULTS.raw_schema).json(f"{incoming.rstrip('/')}/file_date={d}")
+        rows = prepare_feed(fd.RESULTS, raw, d, data_source, wh.race_bucket_width)
+        table, keys = wh.table("results"), fd.RESULTS.merge_key
+        try:
+            if any(d == earlier for _, earlier in log):
+                # A row stored from the first part may have lost to a repeat in this one.
+                stored = spark.table(table).where(F.col("file_date") == d)
+                lost = stored.join(rows.select(*keys), list(keys), "left_anti")
+                if not lost.isEmpty():
+                    delete_rows(spark, table, lost, keys)
+            upsert_all_columns(spark, table, rows, keys)
+            outcome = LOADED
+        except MergeConflictError:
+            outcome = FAILED
+        _record(spark, log_path, d, outcome, batch_id)
+        applied.append(d)
+    return applied
 
 
 def start_results_upsert(
@@ -89,7 +94,7 @@ def start_results_upsert(
     stream = spark.readStream.schema(incoming_schema(fd.RESULTS)).option("basePath", incoming).json(incoming)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: apply_results_batch(spark, wh, df, batch_id, log_path, data_source)
+            lambda df, batch_id: apply_results_batch(spark, wh, df, batch_id, log_path, incoming, data_source)
         )
         .option("checkpointLocation", checkpoint)
         .queryName(f"results_upsert_{wh.name}")

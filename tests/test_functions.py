@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import full_name, parse_race_timestamp, position_score, truncate_to_int
 from pitwall.operators.relational import count_sum_avg, having_min_count, rank_within, top_k_with_ties
 from pitwall.plans import dominance, reports
+from pitwall.plans.laps import lap_time_consistency, pit_stop_lap_loss
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
@@ -57,14 +58,14 @@ def test_season_leaders_exclude_null_name(spark):
     ]
 
 
-def test_sql_over_named_views_matches_dataframe_trend(spark):
-    rows = [(2019 + i % 3, f"d{i % 13}", f"t{i % 4}", 1 + i % 10) for i in range(400)] + [(2020, None, "t0", 10)] * 40
-    calc = spark.createDataFrame(rows, "race_year int, driver_name string, team_name string, calculated_points int")
-    dominance.register_dominance_views(spark, calc, driver_minimum=20)
-    via_sql = spark.sql(dominance.TOP10_DRIVERS_BY_SEASON_VIEW_SQL).collect()
-    direct = dominance.top_drivers_by_season(calc, k=10, minimum=20).collect()
-    assert sorted(map(tuple, via_sql)) == sorted(map(tuple, direct))
-    assert len(direct) > 0
+def test_lap_consistency_and_pit_stop_loss_leave_out_each_other(spark):
+    laps = [(1, 7, lap, ms) for lap, ms in enumerate([100, 102, 98, 130, 100, 200], start=1)] + [(1, 8, 1, None)]
+    laps = spark.createDataFrame(laps, "race_id bigint, driver_id bigint, lap int, milliseconds int")
+    stops = spark.createDataFrame([(1, 7, 4), (1, 7, 4), (1, 9, 1)], "race_id bigint, driver_id bigint, lap int")
+    even = lap_time_consistency(laps, stops).collect()
+    assert [(r.driver_id, r.laps, r.mean_ms) for r in even] == [(7, 4, 100.0)]
+    assert round(even[0].spread_ms, 6) == round(2**0.5, 6)
+    assert [tuple(r) for r in pit_stop_lap_loss(laps, stops).collect()] == [(1, 7, 1, 29.0)]
 
 
 def _race_results(spark, rows):

@@ -98,3 +98,15 @@ def test_selected_columns_update_keeps_first_values_and_stamps(spark, scratch):
     assert rows[1].team == "Red" and rows[1].pts is None
     assert str(rows[1].created_date) == "2021-01-01 00:00:00" and str(rows[1].updated_date) == "2021-02-01 00:00:00"
     assert rows[2].updated_date is None and rows[2].pts == 5
+
+
+def test_a_row_that_leaves_the_null_partition_keeps_no_copy_there(spark, table):
+    upsert_all_columns(spark, table, _frame(spark, [(1, "a", None), (2, "b", 0)]), ["k"], False)
+    upsert_all_columns(spark, table, _frame(spark, [(1, "A", 0)]), ["k"], False)
+    assert _rows(spark, table) == [(1, "A", 0), (2, "b", 0)]
+
+
+def test_an_unbucketed_write_leaves_one_file_per_partition(spark, table):
+    rows = _frame(spark, [(k, "v", k % 5) for k in range(200)]).repartition(7)
+    upsert_all_columns(spark, table, rows, ["k"], False)
+    assert spark.table(table).select(F.input_file_name()).distinct().count() == 5

@@ -42,13 +42,27 @@ def test_results_stream_survives_restarts_and_matches_batch_load(spark, data_dir
     start_results_upsert(spark, wh, incoming, checkpoint).awaitTermination()
     assert _without_load_time(wh.read(spark, "results")) == _without_load_time(jobs.ingest_results(spark, folder))
 
-    # A replayed micro-batch finds its drop already applied and changes nothing.
-    replay = spark.read.schema(incoming_schema(fd.RESULTS)).json(incoming)
+    # A replayed micro-batch finds its drops already applied and changes nothing.
+    replay = spark.read.schema(incoming_schema(fd.RESULTS)).json(incoming).where(f"file_date > '{days[0]}'")
     before = _without_load_time(wh.read(spark, "results"))
-    assert apply_results_batch(spark, wh, replay, 99, f"{checkpoint}/_applied_drops") == []
+    assert apply_results_batch(spark, wh, replay, 1, f"{checkpoint}/_applied_drops", incoming) == []
     assert _without_load_time(wh.read(spark, "results")) == before
 
 
+def test_a_drop_in_two_parts_ends_as_if_it_had_come_at_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(root=f"{scratch}/wh", name=f"parts_{uuid.uuid4().hex[:8]}")
+    source = LandingTables(folder)
+    first = source.drop_dates(spark)[0]
+    rows = source.read(spark, fd.RESULTS, first)
+    for odd in (1, 0):
+        part = rows.where(f"resultId % 2 = {odd}")
+        part.write.mode("append").json(f"{scratch}/incoming/file_date={first}")
+        start_results_upsert(spark, wh, f"{scratch}/incoming", f"{scratch}/checkpoint").awaitTermination()
+    expected = jobs.ingest_results(spark, folder, file_date=first)
+    assert _without_load_time(wh.read(spark, "results")) == _without_load_time(expected)
+
+
 def test_live_positions_keep_latest_lap_per_driver(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     db = f"live_{uuid.uuid4().hex[:8]}"
