@@ -20,8 +20,8 @@ def _options_sql(options: dict[str, str]) -> str:
 
 
 def external_csv_table(spark: SparkSession, table: str, ddl: str, path: str, header: bool) -> None:
-    """Registers a CSV file (with header) or a folder of headerless parts as a table."""
-    opts = {"path": path, "header": str(header).lower(), "quote": '"', "escape": '\\"', "multiLine": "true"}
+    """Registers a CSV file (with header) or a folder of headerless parts, one row per line, as a table."""
+    opts = {"path": path, "header": str(header).lower(), "quote": '"', "escape": '\\"', "multiLine": str(header).lower()}
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING csv OPTIONS ({_options_sql(opts)})")
 
 

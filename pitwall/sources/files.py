@@ -35,8 +35,9 @@ def read_csv_header(spark: SparkSession, path: str, schema: T.StructType | str)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A folder of headerless CSV parts read as one table."""
-    return spark.read.schema(_schema(schema)).options(**CSV_OPTIONS).option("header", "false").csv(path)
+    """A folder of headerless CSV parts read as one table; a row is one line, so large parts are split."""
+    options = {**CSV_OPTIONS, "multiLine": "false", "header": "false"}
+    return spark.read.schema(_schema(schema)).options(**options).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
