@@ -99,10 +99,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw a fifth of the labels."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(documents.where(fold != 0).join(labels, "doc_id"))
+    model = toxicity.fit(documents, _table(spark, folder, "labels").where(fold != 0))
     scored = toxicity.with_scores(documents, model)
-    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", predicted)
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,4 +112,5 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit(documents.where(fold != 2), byte_pairs.read_ranks(language_model.VOCABULARY))
     scored = language_model.with_scores(documents, model)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = ["n_tokens", "n_known", train_tokens]
+    return scored.select("doc_id", (fold == 2).alias("held_out"), *counts, "base_score", "score")

@@ -22,7 +22,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hashed_sample(df: DataFrame, rows: int, text: str) -> DataFrame:
+def hashed_sample(df: DataFrame, rows: int, text: str | None = None) -> DataFrame:
     """About ``rows`` rows, drawn by a hash of the columns other than ``text``, the same in every run.
 
     Never more than twice that, so the result may be collected.
@@ -31,3 +31,8 @@ def hashed_sample(df: DataFrame, rows: int, text: str) -> DataFrame:
     by = [F.col(f"`{c}`") for c in df.columns if c != text] or [F.col(f"`{text}`")]
     drawn = F.pmod(F.xxhash64(*by), F.lit(1 << 30)) < int(share * (1 << 30))
     return df.where(drawn).limit(2 * rows)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 20_000) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most so many rows; a larger one is shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.tables import hashed_sample
 from pitwall.llm.words import Words, slices, spans_hash, split_words
 
 SAMPLE = 5000  # labelled texts that training may use
@@ -161,15 +162,18 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Model:
     return model
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Train on at most SAMPLE labelled texts of at most SAMPLE_CHARS characters each.
+def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+    """Train on a sample of about SAMPLE labelled texts of at most SAMPLE_CHARS characters each.
 
-    The sample is drawn by a hash of the text, so it is the same in every run.
-    Rows without text or label are left out.
+    The sample is drawn from the labels, whose other columns don't matter, and
+    is the same in every run. Labels other than 0 and 1 and null texts take no part.
     """
-    rows = labelled.select(labelled[f"`{text}`"].alias("text"), labelled[f"`{label}`"].cast("int").alias("label"))
-    rows = rows.where(F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_CHARS))
-    sample = rows.orderBy(F.xxhash64("text"), "text", "label").limit(SAMPLE).toArrow().combine_chunks()
+    known = labels.select(labels[f"`{id}`"].alias("id"), labels[f"`{label}`"].cast("int").alias("label"))
+    drawn = hashed_sample(known.where(F.col("label").isin(0, 1)), SAMPLE)
+    texts = documents.select(documents[f"`{id}`"].alias("id"), documents[f"`{text}`"].alias("text"))
+    # The sample's size is bounded, so the texts need not be shuffled to meet it.
+    rows = texts.join(F.broadcast(drawn), "id").where(F.length("text") <= SAMPLE_CHARS).orderBy("id", "text", "label")
+    sample = rows.select("text", "label").toArrow().combine_chunks()
     texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
     return train(texts, np.asarray(sample["label"], dtype=np.int64))
 
