@@ -98,7 +98,8 @@ def _decide(block: pd.DataFrame) -> pd.DataFrame:
     units = list(zip(block["chance"], block["rows"].astype(float), (block["rows"] * block["size"]).astype(float)))
     first = block.iloc[0]
     seed = f"{first['source']}/{first['round']}/{first['block']}/{first['blocks']}"
-    return block.assign(chance=_cube(units, seed, land=bool(first["blocks"] == 1)))[["id", "source", "size", "rows", "chance"]]
+    decided = block.assign(chance=_cube(units, seed, land=bool(first["blocks"] == 1)))
+    return decided[["id", "source", "size", "rows", "chance"]]
 
 
 def _extra_copies(units: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text:
     targets = stored(source_targets(sizes), "targets").withColumnRenamed("source", "of")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     wanted = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    wanted = wanted.withColumns({"whole": F.floor(expected + _ALMOST), "chance": expected - F.floor(expected + _ALMOST)})
+    whole = F.floor(expected + _ALMOST)
+    wanted = wanted.withColumns({"whole": whole, "chance": expected - whole})
     units = wanted.where(F.col("chance") > _ALMOST).groupBy("id", "source", "size")
     extra = _extra_copies(units.agg(F.count("*").alias("rows"), F.first("chance").alias("chance")))
     extra = extra.select(*[F.col(c).alias(f"{c} drawn") for c in extra.columns])

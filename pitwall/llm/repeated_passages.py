@@ -34,22 +34,26 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _lists(columns: list[np.ndarray], kind: pa.ListType, rows: np.ndarray, n: int) -> pa.ListArray:
+    """Structs of the columns as one list per row; ``rows`` ascends."""
+    found = pa.StructArray.from_arrays(columns, fields=list(kind.value_type))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32), found)
+
+
 def _anchors(words: Words, size: int) -> pa.Array:
     """For each text the anchors of its windows, each with the windows (start to end) that share it."""
     _, first, text = words.windows(size)
     phrase = max(1, size * 3 // 10)
     starts = np.arange(max(0, len(words.codes) - phrase + 1))
-    lowest = _sliding_minimum(spans_hash(words.codes, starts, starts + phrase), size - phrase + 1) if len(first) else starts
-    lowest = lowest[first]
+    hashes = spans_hash(words.codes, starts, starts + phrase)
+    lowest = _sliding_minimum(hashes, size - phrase + 1)[first] if len(first) else hashes[:0]
     new = np.ones(len(first), bool)
     new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
     end = np.append(begin[1:], len(first))
     offset = first[begin] - words.bounds[:-1][text[begin]]
-    found = pa.StructArray.from_arrays(
-        [lowest[begin].view(np.int64), offset.astype(np.int32), (offset + end - begin).astype(np.int32)], fields=list(_ANCHORS.value_type)
-    )
-    return pa.ListArray.from_arrays(np.searchsorted(text[begin], np.arange(len(words.counts) + 1)).astype(np.int32), found)
+    columns = [lowest[begin].view(np.int64), offset.astype(np.int32), (offset + end - begin).astype(np.int32)]
+    return _lists(columns, _ANCHORS, text[begin], len(words.counts))
 
 
 def _outlines(documents: DataFrame, size: int) -> DataFrame:
@@ -136,10 +140,8 @@ def _merged(positions: pa.ListArray, copy: np.ndarray, words: Words, size: int)
     end = np.flatnonzero(edge[1:]) + 1
     begin, end = begin[removed[begin]], end[removed[begin]]
     start_of = words.bounds[:-1][text[begin]]
-    found = pa.StructArray.from_arrays(
-        [(begin - start_of).astype(np.int32), (end - start_of).astype(np.int32)], fields=list(_INTERVALS.value_type)
-    )
-    return removed, pa.ListArray.from_arrays(np.searchsorted(text[begin], np.arange(len(positions) + 1)).astype(np.int32), found)
+    columns = [(begin - start_of).astype(np.int32), (end - start_of).astype(np.int32)]
+    return removed, _lists(columns, _INTERVALS, text[begin], len(positions))
 
 
 def without_repeated_passages(documents: DataFrame, size: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
