@@ -62,7 +62,10 @@ def orphan_references(spark: SparkSession, source: FeedSource) -> DataFrame:
     for table in dict.fromkeys(r[0] for r in REFERENCES):
         refs = [r for r in REFERENCES if r[0] == table]
         ids = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("known_table"), F.col(c).alias("id")) for _, c, to, _ in refs]
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("known_table"), F.col(c).alias("id"))
+                for _, c, to, _ in refs
+            ]
         )
         rows = source.read_all(spark, fd.FEEDS[table]).select("file_date", F.inline(ids))
         per_id = rows.groupBy("file_date", "column_name", "known_table", "id").agg(F.count(F.lit(1)).alias("n"))
