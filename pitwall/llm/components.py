@@ -14,13 +14,13 @@ def _order(node: str) -> Column:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
+    """(node, component) for every node of the stored edges (a, b); a component is named by its smallest node.
 
     Each round merges every node into its first neighbour and keeps only the
     edges between merged nodes, until none is left. Neighbours are reduced to
     one before any shuffle, so a node with very many edges does no harm.
     """
-    left, merges = stored(edges.select("a", "b").distinct(), "edges"), []
+    left, merges = edges.select("a", "b"), []
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
         first = both.groupBy("a").agg(F.min(_order("b")).alias("first"))
@@ -28,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
         merges.append(stored(first.select(F.col("a").alias("node"), into.alias("into")), "merges"))
         from_a, from_b = (merges[-1].select(F.col("node").alias(c), F.col("into").alias(f"{c}2")) for c in "ab")
         merged = left.join(from_a, "a").join(from_b, "b").where("a2 <> b2")
-        left = stored(merged.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct(), "edges")
+        left = stored(merged.select(F.col("a2").alias("a"), F.col("b2").alias("b")), "edges")
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     found = merges[0].select("node", F.col("into").alias("root"))

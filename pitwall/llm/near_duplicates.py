@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lists(values: np.ndarray, width: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width, dtype=np.int32), values.reshape(-1).view(np.int64))
+    bounds = np.arange(0, values.size + 1, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, values.reshape(-1).view(np.int64))
 
 
 def _odd_sketches(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -146,7 +147,7 @@ def _sketches_close(a: Column, b: Column, percent: int) -> Column:
 def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
-    sets = stored(_full_sets(documents.join(ids, "id", "left_semi"), size), "shingles").dropDuplicates(["id"])
+    sets = stored(_full_sets(documents.join(ids, "id", "left_semi"), size), "shingles")
     with_b = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = with_b.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -169,14 +170,15 @@ def _first_pairs(buckets: DataFrame, signed: DataFrame, percent: int) -> DataFra
     close = pairs.join(sides[1], "b").join(sides[0], "a").where(_sketches_close(of_a, of_b, percent))
     close = close.select("a", "b", _differing_bits(of_a, of_b).alias("bits"))
     ends = close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
-    best = ends.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.min_by("a", F.struct("bits", "a")))).alias("best"))
+    best = ends.groupBy("b").agg(F.array(F.min("a"), F.min_by("a", F.struct("bits", "a"))).alias("best"))
     best = best.select("b", F.explode("best").alias("a"))
     return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _mixed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of the buckets that still mix components, with what lies outside the largest one there."""
-    rows = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "id"))
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
@@ -197,7 +199,8 @@ def _other_pairs(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFrame
     outside = rows.where("component <> largest").select("key", "band", "single", row.alias("x"))
     every = rows.select("key", "largest", row.alias("y"))
     x, y = F.col("x"), F.col("y")
-    earlier = reduce(lambda a, b: a | b, [(F.col("single") & (F.col("band") > i)) & (x["bands"][i] == y["bands"][i]) for i in range(BANDS)])
+    shared = [(F.col("band") > i) & (x["bands"][i] == y["bands"][i]) for i in range(BANDS)]
+    earlier = F.col("single") & reduce(or_, shared)
     once = (y["component"] == F.col("largest")) | (x["id"] < y["id"])
     pairs = outside.join(every, "key").where(
         (x["component"] != y["component"]) & once & ~earlier & _sketches_close(x, y, percent)
@@ -219,7 +222,7 @@ def near_duplicates(
     signed = stored(signatures(documents, size), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("class_a", "class_b").agg(F.min("id").alias("first"))
     classes = stored(classes, "classes")
-    firsts = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    firsts = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     firsts = stored(firsts.select("id", "n_shingles", "bands", "sketch"), "distinct-sets")
     rows = firsts.select("id", F.lit(True).alias("single"), F.posexplode("bands").alias("band", "key"))
     shared = rows.groupBy("key").count().where("count > 1").select("key")
@@ -235,7 +238,8 @@ def near_duplicates(
         # Larger mixed buckets are split: similar documents share further bands as well.
         buckets = mixed.where(F.col("outside") > most).join(firsts.select("id", "bands"), "id")
         buckets = buckets.select("id", "band", "key", F.posexplode("bands").alias("next", "other")).where("next > band")
-        buckets = buckets.select("id", F.lit(False).alias("single"), F.col("next").alias("band"), F.xxhash64("key", "other").alias("key"))
+        key = F.xxhash64("key", "other").alias("key")
+        buckets = buckets.select("id", F.lit(False).alias("single"), F.col("next").alias("band"), key)
         buckets, most = stored(buckets, "split-buckets"), 8 * most
 
     labelled = classes.join(labels, F.col("first") == F.col("node"), "left")
