@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import broadcast_if_small, stored
 
 MIN_WORDS = 50
 CORE = 0.7  # share of a group that the fit must cover
@@ -95,25 +95,26 @@ def group_estimates(counted: DataFrame, by: tuple[str, str] = ("lang", "source")
     language. The table is read once per step, so pass a stored one.
     """
     usable = _grouped(counted.where(~base_failed()), by)
-    rows = usable.groupBy("own group", "language group").count()
+    rows = stored(usable.groupBy("own group", "language group").count(), "quality-groups")
     rows = rows.select("own group", F.when(F.col("count") < MIN_GROUP, F.col("language group")).alias("shared"))
     x = [F.col(name) for name in FEATURES]
     points = stored(
-        usable.join(rows, "own group").select(
+        usable.join(broadcast_if_small(rows), "own group").select(
             F.coalesce("shared", "own group").alias("group"), *[F.expr(f).alias(n) for n, (f, _) in FEATURES.items()]
         ),
         "quality-points",
     )
     spread = np.diag([1 / least for _, least in FEATURES.values()]).ravel().tolist()
-    estimate = points.groupBy("group").agg(
+    start = points.groupBy("group").agg(
         F.array(*[F.percentile_approx(c, 0.5, 1000) for c in x]).alias("centre"),
         F.array(*map(F.lit, spread)).alias("whiten"),
     )
+    estimate = stored(start, "quality-medians")
     sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(x)]
     products = [F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i, j in PAIRS]
     for _ in range(STEPS):
         near = F.floor(8 * F.log2(1 + _squared_distance(x, F.struct("centre", "whiten")))).alias("bin")
-        bins = points.join(estimate, "group").groupBy("group", near).agg(F.count("*").alias("rows"), *sums, *products)
+        bins = points.join(broadcast_if_small(estimate), "group").groupBy("group", near).agg(F.count("*").alias("rows"), *sums, *products)
         estimate = stored(bins.groupBy("group").applyInPandas(_concentrate, ESTIMATE), "quality-estimates")
     return estimate
 
@@ -127,6 +128,7 @@ def judge(counted: DataFrame, estimates: DataFrame, by: tuple[str, str] = ("lang
     Null languages and sources form groups of their own.
     """
     fit = F.struct("centre", "whiten")
+    estimates = broadcast_if_small(estimates)
     own = estimates.select(F.col("group").alias("own group"), fit.alias("own fit"))
     shared = estimates.where(F.col("rows") >= MIN_GROUP).select(
         F.col("group").alias("language group"), fit.alias("language fit")
