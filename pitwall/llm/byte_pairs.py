@@ -27,7 +27,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 500  # bytes of a piece
-REMEMBERED = 1_000_000  # distinct pieces that a process remembers before it starts afresh
+REMEMBERED = 500_000  # distinct pieces that a process remembers before it starts afresh
 
 
 def read_ranks(name: str = VOCABULARY, folder: str | None = None) -> dict[bytes, int]:
