@@ -110,3 +110,15 @@ def test_language_scores(spark):
         assert (r.n_tokens, r.n_known) == (len(own), sum(seen[t] > 0 for t in own))
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
     assert language_model.with_scores(rows.limit(0), model).count() == 0
+
+
+def test_language_scores_do_not_depend_on_which_counts_travel(spark, monkeypatch):
+    draw = random.Random(8)
+    rows = [(k, " ".join(draw.choices([*BENIGN, "unseen"] if k > 40 else BENIGN, k=30))) for k in range(50)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_model.fit(rows.where("doc_id <= 40"), byte_pairs.read_ranks(language_model.VOCABULARY))
+    scores = []
+    for common in (len(BENIGN), 3, 0):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        scores.append([r.score for r in language_model.with_scores(rows, model).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
