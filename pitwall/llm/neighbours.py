@@ -69,9 +69,12 @@ def _links(unit: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
 
 
 def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
-    """Flat link arrays from the lowest level up; level k holds every node divisible by LINKS**k."""
+    """Flat link arrays from the lowest level up; level k holds every node divisible by LINKS**k.
+
+    The highest level has at most LINKS nodes.
+    """
     unit, levels, step = _unit(vectors), [], 1
-    while step == 1 or len(unit) > step * LINKS:
+    while step == 1 or len(nodes) > LINKS:
         nodes = np.arange(0, len(unit), step)
         levels.append(_links(unit, nodes, LINKS if levels else 2 * LINKS))
         step *= LINKS
@@ -79,11 +82,15 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def search_graph(unit: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
-    """Nodes found for each query (unit vectors), nearest first; -1 fills short rows."""
+    """Nodes found for each query (unit vectors), nearest first; -1 fills short rows.
+
+    A search starts from all nodes of the highest level: a large group of near
+    copies may have no link that leads out of it.
+    """
     rows = np.arange(len(queries))[:, None]
-    found = np.zeros((len(queries), 1), np.int64)
+    found = np.tile(np.arange(0, len(unit), LINKS ** (len(levels) - 1)), (len(queries), 1))
     for level in range(len(levels) - 1, -1, -1):
-        width = beam if level == 0 else LINKS
+        width = beam if level == 0 else 3 * LINKS
         seen = np.zeros((len(queries), len(unit) + 1), bool)
         seen[:, -1] = True
         seen[rows, found] = True

@@ -11,6 +11,19 @@ def test_graph_search_finds_the_nearest():
     assert np.mean([len(set(a) & set(b)) / 6 for a, b in zip(found, exact)]) > 0.95
 
 
+def test_graph_search_gets_past_a_large_group_of_near_copies():
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(60, 64))
+    vectors = centres[draw.integers(0, 60, 4096)] + 0.3 * draw.normal(size=(4096, 64))
+    group = np.arange(4096) % 3 == 0
+    vectors[group] = vectors[0] + 0.02 * draw.normal(size=(group.sum(), 64))
+    unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    found = search_graph(unit, build_graph(vectors), unit[::10])[:, :6]
+    exact = np.argsort(-(unit[::10] @ unit.T), axis=1)[:, :6]
+    recall = np.array([len(set(a) & set(b)) / 6 for a, b in zip(found, exact)])
+    assert recall[~group[::10]].mean() > 0.95 and recall[group[::10]].mean() > 0.95
+
+
 def test_neighbours_with_copies_and_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(k, v.tolist()) for k, v in enumerate(draw.normal(size=(80, 5)))]
