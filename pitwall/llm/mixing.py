@@ -16,7 +16,7 @@ from itertools import product
 from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -118,6 +118,11 @@ def _extra_copies(units: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, taken, none)
 
 
+def _size(text: Column) -> Column:
+    """Words of a text, 0 for a null one."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """How many copies of each document a mix of the sources takes.
 
@@ -130,7 +135,7 @@ def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text:
     sizes = documents.select(
         documents[f"`{id}`"].cast("long").alias("id"),
         documents[f"`{source}`"].cast("string").alias("source"),
-        F.coalesce(F.regexp_count(documents[f"`{text}`"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _size(documents[f"`{text}`"]).alias("size"),
     )
     sizes = stored(sizes, "sizes")
     targets = stored(source_targets(sizes), "targets").withColumnRenamed("source", "of")
@@ -153,8 +158,20 @@ def mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text:
 
 
 def repeat_by_mix(documents: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The documents that the mix takes, each row as often as it does, with their own columns."""
-    copies = mix(documents, id, source, text).where("copies > 0").groupBy(id).agg(F.max("copies").alias("copies taken"))
-    repeated = documents.join(copies.withColumnRenamed(id, "id taken"), F.col(f"`{id}`") == F.col("id taken"))
+    """The documents that the mix takes, each row as often as it does, with their own columns.
+
+    A document without an id is drawn by a hash of its text instead.
+    """
+    own = [
+        F.coalesce(documents[f"`{id}`"].cast("long"), F.xxhash64(documents[f"`{text}`"])),
+        documents[f"`{source}`"].cast("string"),
+        _size(documents[f"`{text}`"]),
+    ]
+    drawn = documents.select(own[0].alias("id"), own[1].alias("source"), documents[f"`{text}`"].alias("text"))
+    copies = mix(drawn, "id", "source", "text").where("copies > 0")
+    taken = ("id taken", "source taken", "size taken", "copies taken")
+    copies = copies.select("id", "source", "size", "copies").distinct().toDF(*taken)
+    same = [mine.eqNullSafe(F.col(c)) for mine, c in zip(own, taken)]
+    repeated = documents.join(copies, reduce(and_, same))
     times = F.explode(F.sequence(F.lit(1), F.col("copies taken"))).alias("copy taken")
     return repeated.select(*[documents[f"`{c}`"] for c in documents.columns], times).drop("copy taken")

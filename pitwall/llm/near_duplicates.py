@@ -253,6 +253,15 @@ def near_duplicates(
 def without_near_duplicates(
     documents: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, in all its columns and once only."""
-    kept = near_duplicates(documents, size, percent, id, text).where("kept").select(F.col(id).alias("kept id"))
-    return documents.join(kept, documents[f"`{id}`"] == F.col("kept id"), "left_semi").dropDuplicates([id])
+    """The document with the smallest id of each near-duplicate group, in all its columns and once only.
+
+    Rows are told apart by a number of their own: texts that share an id or have
+    none are compared like all others. A null id counts as the largest. Texts
+    without a word all stay.
+    """
+    rows = stored(documents.withColumn("document row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, size, percent, "document row", text).select("document row", "component_id")
+    ids = rows.select("document row", F.col(f"`{id}`").alias("own id"))
+    first = F.min(F.struct(F.col("own id").isNull(), "own id", "document row"))["document row"]
+    kept = groups.join(ids, "document row").groupBy("component_id").agg(first.alias("document row"))
+    return rows.join(kept, "document row", "left_semi").select(*[rows[f"`{c}`"] for c in documents.columns])

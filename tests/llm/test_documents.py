@@ -115,6 +115,21 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert again == Counter({r.doc_id: r.copies for r in mixed if r.copies})
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"t{k}x{n}" for n in range(40)) for k in range(12)]
+    ids = [None, None, None, 3, 3, 5, 6, 7, 8, 9, 10, 11]
+    rows = [(i, t, "en", "web") for i, t in zip(ids, texts)]
+    copies = [(None, texts[5], "en", "web"), (4, texts[0], "en", "web"), (1, texts[11], "en", "web"), rows[3]]
+    frame = spark.createDataFrame(rows + copies, SCHEMA)
+    kept = near_duplicates.without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    expected = dict(zip(texts, ids)) | {texts[0]: 4, texts[11]: 1}
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(expected.items())
+    # One source is taken one and a half times, so every text comes once or twice.
+    mixed = Counter(r.text for r in mixing.repeat_by_mix(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert set(mixed) == set(texts) and set(mixed.values()) == {1, 2} and mixed.total() == 18
+
+
 def test_operators_accept_empty_tables_and_clashing_columns(spark, documents):
     for name in ("group", "id", "key", "n_words", "spans", "copies", "size", "positions", "row", "band"):
         documents = documents.withColumn(name, documents["source"])
