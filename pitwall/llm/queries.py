@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.llm import (
     byte_pairs,
     conversations,
+    filter_audit,
     language_model,
     mixing,
     near_duplicates,
@@ -114,3 +115,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     counts = ["n_tokens", "n_known", train_tokens]
     return scored.select("doc_id", (fold == 2).alias("held_out"), *counts, "base_score", "score")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source at every step of all their orders."""
+    counts = filter_audit.mask_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit(counts)
