@@ -15,6 +15,7 @@ from pitwall.llm import (
     neighbours,
     pii,
     quality,
+    repeated_bytes,
     repeated_passages,
     text_stats,
     toxicity,
@@ -121,3 +122,10 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source at every step of all their orders."""
     counts = filter_audit.mask_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return filter_audit.audit(counts)
+
+
+def drop_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier too, as counts and a digest."""
+    kept = repeated_bytes.without_repeated_strings(_table(spark, folder, "documents"), size=100)
+    spans = F.size("removed").cast("long").alias("n_spans")
+    return kept.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
