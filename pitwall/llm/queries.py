@@ -19,6 +19,7 @@ from pitwall.llm import (
     repeated_passages,
     text_stats,
     toxicity,
+    whitening,
 )
 from pitwall.llm.tables import stored
 
@@ -129,3 +130,21 @@ def drop_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeated_bytes.without_repeated_strings(_table(spark, folder, "documents"), size=100)
     spans = F.size("removed").cast("long").alias("n_spans")
     return kept.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of every embedding, whitened, a row for each."""
+    rows = whitening.fixed_point(_table(spark, folder, "embeddings"))
+    model = whitening.fit(rows, components=4)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return whitening.whiten(rows, model).select(
+        F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
