@@ -2,14 +2,14 @@
 
 Each string of ``size`` bytes has an anchor, the short piece inside it with the
 smallest hash, so equal strings have equal anchors. Neighbouring strings with
-the same anchor form a stretch. Stretches are counted by anchor and content:
+the same anchor form a stretch. Stretches are compared by anchor and content:
 
 * most anchors occur once, and their strings with them;
 * a stretch that is a copy of an earlier one repeats as a whole;
 * where one anchor has several contents, their first copies are dealt into
   small groups by anchor. Each group gets a run-compressed Burrows-Wheeler
   index, whose match lengths tell which strings occur earlier;
-* anchors with too many contents for one group have their strings counted one
+* anchors with too many contents for one group have their strings compared one
   by one instead.
 
 Documents are told apart by their id and a hash of their text, and are ordered
@@ -22,19 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.run_index import occurs_earlier
-from pitwall.llm.tables import stored
-from pitwall.llm.words import per_text, runs, slices, spans_hash, text_bytes
+from pitwall.llm.tables import hashed_sample, stored
+from pitwall.llm.words import mix, per_text, runs, slices, spans_hash, text_bytes
 
 ANCHOR = 20  # bytes of an anchor
 PIECE = 1 << 18  # strings that are hashed at a time
 GROUP = 5_000  # stretches of one index, and most contents of an anchor that go into one
+SAMPLE = 2_000  # documents that show which anchors are frequent
 KEY = ["id", "digest"]
 
 _STRETCHES = "id long, digest long, anchor long, content long, start int, n int"
+_PLACES = "id long, digest long, start int, n int"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -49,9 +51,16 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def _strings(part: np.ndarray, start: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Stretch, place in the stretch and hash of every string of the stretches that begin at ``start``."""
+    row = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    return row, step, spans_hash(part, start[row] + step, start[row] + step + size)
+
+
+def _stretches(data: np.ndarray, offsets: np.ndarray, size: int, frequent: np.ndarray) -> list[np.ndarray]:
     """Text, start in the text, number of strings, anchor and content hash of every stretch."""
-    width, found = min(ANCHOR, size), []
+    width, found = min(ANCHOR, size), [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2]
     for first in range(0, max(0, len(data) - size + 1), PIECE):
         part = data[first : first + PIECE + size - 1]
         grams = np.arange(len(part) - width + 1)
@@ -65,43 +74,68 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
         new[1:] = (place[1:] != place[:-1]) | (text[1:] != text[:-1])
         head = np.flatnonzero(new)
         n = np.diff(np.append(head, len(begin)))
-        start = begin[head] - first
-        content = spans_hash(part, start, start + n + size - 1)
-        found.append((text[head], begin[head] - offsets[text[head]], n, hashes[place[head]], content))
-    if not found:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    return tuple(np.concatenate(column) for column in zip(*found))
-
-
-def stretches(documents: DataFrame, size: int) -> DataFrame:
-    """All stretches of each (id, digest, text): anchor, hash of the content, first string and their number."""
+        text, begin, anchor = text[head], begin[head], hashes[place[head]]
+        content = spans_hash(part, begin - first, begin - first + n + size - 1)
+        hot = np.isin(anchor, frequent)
+        found.append([x[~hot] for x in (text, begin - offsets[text], n, anchor, content)])
+        if hot.any():
+            row, step, string = _strings(part, begin[hot] - first, n[hot], size)
+            text, begin, anchor = (x[hot][row] for x in (text, begin, anchor))
+            found.append([text, begin - offsets[text] + step, np.ones(len(row), np.int64), string, anchor])
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def stretches(documents: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
+    """All stretches of each (id, digest, text): anchor, hash of the content, first string and their number.
+
+    Under ``frequent`` anchors each string is a stretch of its own, with its
+    hash for an anchor, so that no anchor gathers a large share of all rows.
+    Of equal stretches in one slice of the documents only the first is listed
+    as such. The others are known to be copies: they have no content, and
+    anchors at random.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, start, n, anchor, content = _stretches(*text_bytes(batch.column(2)), size)
-            keys = [batch.column(k).take(pa.array(text)) for k in (0, 1)]
-            hashes = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
+            found = _stretches(*text_bytes(batch.column(2)), size, frequent)
+            ids, digests = (np.asarray(batch.column(k))[found[0]] for k in (0, 1))
+            order = np.lexsort([found[1], digests, ids, found[4], found[3]])
+            ids, digests, (_, start, n, anchor, content) = ids[order], digests[order], (x[order] for x in found)
+            copy = np.zeros(len(order), bool)
+            copy[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+            # Rows that repeat an id and its text are no copies of each other.
+            copy[1:] &= (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1]) | (start[1:] != start[:-1]) | copy[:-1]
+            anchor = np.where(copy, mix(anchor + np.arange(len(order), dtype=np.uint64)), anchor)
+            hashes = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64), mask=copy)]
             places = [pa.array(start, pa.int32()), pa.array(n, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*keys, *hashes, *places], schema=_schema(_STRETCHES))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(digests), *hashes, *places], schema=_schema(_STRETCHES))
 
     return documents.mapInArrow(run, _STRETCHES)
 
 
+def frequent_anchors(documents: DataFrame, size: int) -> np.ndarray:
+    """Anchors in over 1% of some thousand documents. They decide how the work is dealt out, not its result."""
+    some = stretches(hashed_sample(documents, SAMPLE, "text"), size, np.zeros(0, np.uint64)).where("content is not null")
+    often = some.groupBy("anchor").count().where(F.col("count") > SAMPLE // 100).select("anchor")
+    return np.array([r.anchor for r in often.collect()], np.int64).view(np.uint64)
+
+
 def _schema(ddl: str) -> pa.Schema:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in ddl.split(", "))])
 
 
-def first_copies(found: DataFrame) -> DataFrame:
-    """The earliest stretch of each anchor and content."""
-    place = F.min(F.struct(*KEY, "start", "n")).alias("first")
-    return found.groupBy("anchor", "content").agg(place)
-
+def compared(found: DataFrame) -> DataFrame:
+    """Stretches whose anchor occurs more than once: (id, digest, start, n, anchor, contents).
 
-def later_copies(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(id, digest, start, n) of the stretches that are copies of an earlier one."""
-    place = F.struct(*KEY, "start", "n")
-    return found.join(firsts, ["anchor", "content"]).where(place > F.col("first")).select(*KEY, "start", "n")
+    ``contents`` is 0 for copies of an earlier stretch, and otherwise the
+    number of different contents, at least 2, that the anchor has.
+    """
+    first = F.rank().over(Window.partitionBy("anchor", "content").orderBy(*KEY, "start")) == 1
+    contents = F.sum(F.col("first").cast("int")).over(Window.partitionBy("anchor"))
+    judged = found.withColumn("first", first & F.col("content").isNotNull()).withColumn("contents", contents)
+    several = judged.where("not first or contents > 1")
+    return several.select(*KEY, "start", "n", "anchor", F.when(F.col("first"), F.col("contents")).otherwise(0).alias("contents"))
 
 
 def _cut(documents: DataFrame, places: DataFrame, size: int) -> DataFrame:
@@ -141,7 +175,7 @@ def _earlier_in_group(group: pa.Table, size: int) -> pa.Table:
     start = np.asarray(group["start"])[row] + begin - offsets[row]
     keys = [group[k].take(pa.array(row)) for k in KEY]
     places = [pa.array(start, pa.int32()), pa.array(end - begin, pa.int32())]
-    return pa.Table.from_arrays([*keys, *places], schema=_schema("id long, digest long, start int, n int"))
+    return pa.Table.from_arrays([*keys, *places], schema=_schema(_PLACES))
 
 
 def _single_strings(cut: DataFrame, size: int) -> DataFrame:
@@ -150,39 +184,30 @@ def _single_strings(cut: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = np.asarray(batch.column(4)).astype(np.int64)
-            row = np.repeat(np.arange(len(n)), n)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             data = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8)
-            begin = (np.cumsum(n + size - 1) - (n + size - 1))[row] + step
-            content = pa.array(spans_hash(data, begin, begin + size).view(np.int64))
-            keys = [batch.column(k).take(pa.array(row)) for k in (0, 1, 2)]
+            row, step, string = _strings(data, np.cumsum(n + size - 1) - (n + size - 1), n, size)
+            ids, digests, anchors = (batch.column(k).take(pa.array(row)) for k in (0, 1, 2))
             start = pa.array(np.asarray(batch.column(3))[row] + step, pa.int32())
-            one = pa.array(np.ones(len(row), np.int32))
-            yield pa.RecordBatch.from_arrays([*keys, content, start, one], schema=_schema(_STRETCHES))
+            columns = [ids, digests, pa.array(string.view(np.int64)), anchors, start, pa.array(np.ones(len(row), np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, schema=_schema(_STRETCHES))
 
     return cut.mapInArrow(run, _STRETCHES)
 
 
 def repeated_strings(documents: DataFrame, size: int, group: int = GROUP) -> DataFrame:
     """(id, digest, start, n): all strings of ``size`` bytes that also start earlier, from (id, digest, text)."""
-    every = stored(stretches(documents, size), "stretches")
-    common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
-    found = stored(every.join(common, "anchor"), "common-stretches")
-    firsts = stored(first_copies(found), "first-copies")
-    varied = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    places = stored(firsts.join(varied, "anchor").select("anchor", "first.*", "contents"), "varied-stretches")
-
+    found = stored(compared(stretches(documents, size, frequent_anchors(documents, size))), "stretches")
+    copies, places = found.where("contents = 0"), found.where("contents > 0")
     groups = 1 + places.count() // group
     few = _cut(documents, places.where(F.col("contents") <= group), size)
-    ddl = "id long, digest long, start int, n int"
     indexed = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(
-        lambda table: _earlier_in_group(table, size), ddl
+        lambda table: _earlier_in_group(table, size), _PLACES
     )
-    repeated = later_copies(found, firsts).unionByName(indexed)
+    repeated = copies.select(*KEY, "start", "n").unionByName(indexed)
     many = places.where(F.col("contents") > group)
     if not many.isEmpty():
-        single = stored(_single_strings(_cut(documents, many, size), size), "single-strings")
-        repeated = repeated.unionByName(later_copies(single, first_copies(single)))
+        single = compared(_single_strings(_cut(documents, many, size), size)).where("contents = 0")
+        repeated = repeated.unionByName(single.select(*KEY, "start", "n"))
     return repeated
 
 
