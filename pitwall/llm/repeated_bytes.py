@@ -133,7 +133,8 @@ def compared(found: DataFrame) -> DataFrame:
     """
     first = F.rank().over(Window.partitionBy("anchor", "content").orderBy(*KEY, "start")) == 1
     contents = F.sum(F.col("first").cast("int")).over(Window.partitionBy("anchor"))
-    judged = found.withColumn("first", first & F.col("content").isNotNull()).withColumn("contents", contents)
+    dealt = found.repartition("anchor")  # serves both windows
+    judged = dealt.withColumn("first", first & F.col("content").isNotNull()).withColumn("contents", contents)
     several = judged.where("not first or contents > 1")
     return several.select(*KEY, "start", "n", "anchor", F.when(F.col("first"), F.col("contents")).otherwise(0).alias("contents"))
 
