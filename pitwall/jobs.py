@@ -4,8 +4,8 @@ Every function takes ``(spark, feeds_dir)``: ``feeds_dir`` holds one Parquet
 table per feed (``circuits.parquet`` ... ``lap_times.parquet``), all drops
 together with a ``file_date`` column. Queries that read the warehouse share
 one build per Spark application: the first call loads every drop in date
-order (resuming from the load log if a build was interrupted), later calls
-read the stored tables. The warehouse lives under the cluster's shared folder
+order, later calls load only drops that have landed since (or that an
+interrupted build left out) and read the stored tables. The warehouse lives under the cluster's shared folder
 (``spark.checkpoint.dir``). Queries that change tables in ways other queries
 must not see (reruns, partition drops, appends, exports) work in a scratch
 warehouse of their own.
@@ -13,7 +13,6 @@ warehouse of their own.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +29,9 @@ from pitwall.operators.tables import (
     write_parquet_partitioned as export_parquet_partitioned,
 )
 from pitwall.plans import dominance, laps, reports, validation
-from pitwall.plans.derived import refresh_touched_seasons as touched_rows
+from pitwall.plans.bucket_sums import rows_of_touched_seasons
 from pitwall.plans.ingest import load_feed
-from pitwall.plans.pipeline import STEPS, load_all_drops as build_warehouse, rerun_drop as rerun
+from pitwall.plans.pipeline import STEPS, load_all_drops as build_warehouse, load_drop, rerun_drop as rerun
 from pitwall.plans.race_partitions import (
     RESULTS_COLUMNS,
     create_results_by_race,
@@ -49,11 +48,8 @@ LAST_DROP = "2021-04-18"
 SECOND_DROP = "2021-03-28"
 FIRST_DROP = "2021-03-21"
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
-
-
-def _slug(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:10]
+# The warehouse of each application, feeds folder and last drop, with the drops it holds.
+_BUILT: dict[tuple[str, str, str | None], tuple[Warehouse, list[str]]] = {}
 
 
 def _app_folder(spark: SparkSession) -> str:
@@ -66,18 +62,24 @@ def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(root=f"{_app_folder(spark)}/scratch/{label}-{token}", name=f"pw_{label}_{token}")
 
 
-def warehouse(spark: SparkSession, feeds_dir: str, until: str | None = None) -> Warehouse:
-    """The application's warehouse built from the drops of ``feeds_dir`` up to ``until``; built on first use."""
+def warehouse(spark: SparkSession, feeds_dir: str, until: str | None = None, anew: bool = False) -> Warehouse:
+    """The application's warehouse with all landed drops of ``feeds_dir`` up to ``until``.
+
+    It is built on first use, or again from empty if ``anew`` is set.
+    """
     until = None if until == LAST_DROP else until
-    key = (spark.sparkContext.applicationId, f"{feeds_dir}@{until}" if until else feeds_dir)
+    key = (spark.sparkContext.applicationId, feeds_dir, until)
     # Tables are bucketed by race and driver; let joins and groupings on more keys use that layout.
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-    if key not in _BUILT:
-        slug = _slug(key[1])
-        wh = Warehouse(root=f"{_app_folder(spark)}/warehouse-{slug}", name=f"pw_{slug}")
-        build_warehouse(spark, wh, LandingTables(feeds_dir), until=until)
-        _BUILT[key] = wh
-    return _BUILT[key]
+    source = LandingTables(feeds_dir)
+    landed = [d for d in source.drop_dates(spark) if until is None or d <= until]
+    if anew or key not in _BUILT:
+        _BUILT[key] = scratch_warehouse(spark, "warehouse"), []
+    wh, loaded = _BUILT[key]
+    if landed != loaded:
+        build_warehouse(spark, wh, source, until=until)
+        _BUILT[key] = wh, landed
+    return wh
 
 
 def _read(spark: SparkSession, feeds_dir: str, table: str, until: str | None = None) -> DataFrame:
@@ -100,12 +102,16 @@ def _load_alone(spark: SparkSession, feeds_dir: str, feed: str, file_date: str,
 
 def load_all_drops(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row counts of the twelve stored tables after every drop was loaded in date order."""
-    return table_counts(spark, warehouse(spark, feeds_dir), list(STEPS))
+    return table_counts(spark, warehouse(spark, feeds_dir, anew=True), list(STEPS))
 
 
 def ingest_drop(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
-    """Row counts of the eight processed tables after the drop's load."""
-    return table_counts(spark, warehouse(spark, feeds_dir, file_date), list(fd.FEEDS))
+    """Row counts of the eight processed tables after the feeds of all drops up to ``file_date`` were loaded."""
+    wh, source = open_warehouse(spark, scratch_warehouse(spark, "ingest")), LandingTables(feeds_dir)
+    for day in source.drop_dates(spark):
+        if day <= file_date:
+            load_drop(spark, wh, source, day, steps=tuple(fd.FEEDS))
+    return table_counts(spark, wh, list(fd.FEEDS))
 
 
 def rerun_drop(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
@@ -188,44 +194,46 @@ def calculated_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def refresh_touched_seasons(spark: SparkSession, feeds_dir: str, file_date: str = LAST_DROP) -> DataFrame:
     """Every stored race result of the seasons the drop touched."""
-    return touched_rows(_read(spark, feeds_dir, "race_results", file_date), file_date)
+    wh = warehouse(spark, feeds_dir, file_date)
+    results, buckets = (spark.table(wh.table(name)) for name in ("race_results", "season_buckets"))
+    return rows_of_touched_seasons(results, buckets, file_date)
 
 
 # Dominance --------------------------------------------------------------------------------
 
 
 def dominant_drivers(spark: SparkSession, feeds_dir: str, minimum: int = dominance.DRIVER_MINIMUM) -> DataFrame:
-    return dominance.dominant_drivers(_read(spark, feeds_dir, "calculated_race_results"), minimum)
+    return dominance.dominant_drivers(_read(spark, feeds_dir, "finish_totals"), minimum)
 
 
 def dominant_teams(spark: SparkSession, feeds_dir: str, minimum: int = dominance.TEAM_MINIMUM) -> DataFrame:
-    return dominance.dominant_teams(_read(spark, feeds_dir, "calculated_race_results"), minimum)
+    return dominance.dominant_teams(_read(spark, feeds_dir, "finish_totals"), minimum)
 
 
 def dominant_drivers_ranked(spark: SparkSession, feeds_dir: str, minimum: int = dominance.DRIVER_MINIMUM) -> DataFrame:
-    return dominance.dominant_drivers_ranked(_read(spark, feeds_dir, "calculated_race_results"), minimum)
+    return dominance.dominant_drivers_ranked(_read(spark, feeds_dir, "finish_totals"), minimum)
 
 
 def dominant_teams_ranked(spark: SparkSession, feeds_dir: str, minimum: int = dominance.TEAM_MINIMUM) -> DataFrame:
-    return dominance.dominant_teams_ranked(_read(spark, feeds_dir, "calculated_race_results"), minimum)
+    return dominance.dominant_teams_ranked(_read(spark, feeds_dir, "finish_totals"), minimum)
 
 
 def top10_drivers_by_season(
     spark: SparkSession, feeds_dir: str, k: int = 10, minimum: int = dominance.DRIVER_MINIMUM
 ) -> DataFrame:
-    return dominance.top_drivers_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
+    return dominance.top_drivers_by_season(_read(spark, feeds_dir, "finish_totals"), k=k, minimum=minimum)
 
 
 def top5_teams_by_season(
     spark: SparkSession, feeds_dir: str, k: int = 5, minimum: int = dominance.TEAM_MINIMUM
 ) -> DataFrame:
-    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
+    return dominance.top_teams_by_season(_read(spark, feeds_dir, "finish_totals"), k=k, minimum=minimum)
 
 
 def top10_teams_by_season(
     spark: SparkSession, feeds_dir: str, k: int = 10, minimum: int = dominance.TEAM_MINIMUM
 ) -> DataFrame:
-    return dominance.top_teams_by_season(_read(spark, feeds_dir, "calculated_race_results"), k=k, minimum=minimum)
+    return dominance.top_teams_by_season(_read(spark, feeds_dir, "finish_totals"), k=k, minimum=minimum)
 
 
 # Reports ----------------------------------------------------------------------------------

@@ -84,13 +84,15 @@ def write_distribution(spark: SparkSession, table: str, df: DataFrame) -> DataFr
 
     Each bucket then has a task of its own, which writes one file per
     partition, instead of every task writing a small file for every bucket or
-    partition it happens to hold.
+    partition it happens to hold. Without buckets, Spark rebalances: it sizes
+    the tasks by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so
+    several tasks share a large partition and one task writes many small ones.
     """
     cols, n = bucket_spec(spark, table)
     if n:
         return df.repartitionById(n, F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(n)))
     parts = partition_columns(spark, table)
-    return df.repartition(*parts) if parts else df
+    return df.hint("rebalance", *[F.col(c) for c in parts]) if parts else df
 
 
 def stored_partitions(spark: SparkSession, table: str) -> int:
@@ -174,12 +176,16 @@ def merge_into(
     inserted_value: Callable[[str], Column],
     key_fixes_partition: bool,
     null_safe: bool = False,
+    images: Callable[[DataFrame], None] | None = None,
 ) -> MergeReport:
     """Generic partition-rewriting merge; see the module notes.
 
     ``matched_value(c)`` gives column ``c`` of a matched row from aliases ``t``
     (target) and ``s`` (batch); ``inserted_value(c)`` gives it for an
-    unmatched batch row from alias ``s``.
+    unmatched batch row from alias ``s``. Before anything is written,
+    ``images`` gets one row per row to be stored for the batch: ``old``, the
+    stored row it replaces or null, and ``new``. It must store what it keeps,
+    since the old rows are gone afterwards.
     """
     target_cols = spark.table(table).columns
     part_cols = partition_columns(spark, table)
@@ -187,6 +193,9 @@ def merge_into(
         raise ValueError(f"{table} is not partitioned; merges rewrite partitions")
     if stored_partitions(spark, table) == 0:
         rows = batch.alias("s").select(*[inserted_value(c).alias(c) for c in target_cols])
+        if images is not None:
+            new = F.struct(*target_cols)
+            images(rows.select(F.when(F.lit(False), new).alias("old"), new.alias("new")))
         write_distribution(spark, table, rows).write.insertInto(table)
         return MergeReport(table, None, 0)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -226,10 +235,14 @@ def merge_into(
             )
             emptied = sorted(extra - {tuple(r) for r in survivors}, key=str)
 
-        both = scope.withColumn("__stored", F.lit(True)).alias("t").join(
-            batch.withColumn("__sent", F.lit(True)).alias("s"), _key_condition("t", "s", keys, null_safe), "full_outer"
-        )
+        sides = [scope.withColumn("__stored", F.lit(True)).alias("t"), batch.withColumn("__sent", F.lit(True)).alias("s")]
+        on = _key_condition("t", "s", keys, null_safe)
         stored, sent = F.col("t.__stored").isNotNull(), F.col("s.__sent").isNotNull()
+        if images is not None:
+            new = [F.when(stored, matched_value(c)).otherwise(inserted_value(c)).alias(c) for c in target_cols]
+            old = F.when(stored, F.struct(*[F.col(f"t.{c}") for c in target_cols]))
+            images(sides[0].join(sides[1], on, "right").select(old.alias("old"), F.struct(*new).alias("new")))
+        both = sides[0].join(sides[1], on, "full_outer")
         merged = both.select(
             *[
                 F.when(stored & sent, matched_value(c)).when(stored, F.col(f"t.{c}")).otherwise(inserted_value(c)).alias(c)
@@ -268,8 +281,12 @@ def upsert_all_columns(
     keys: Sequence[str],
     key_fixes_partition: bool = True,
     null_safe: bool = False,
+    images: Callable[[DataFrame], None] | None = None,
 ) -> MergeReport:
-    """Replaces matched rows in every column, inserts the rest, keeps untouched rows."""
+    """Replaces matched rows in every column, inserts the rest, keeps untouched rows.
+
+    ``images`` is as for :func:`merge_into`.
+    """
     batch = align_to_table(spark, table, batch)
     return merge_into(
         spark,
@@ -280,6 +297,7 @@ def upsert_all_columns(
         inserted_value=lambda c: F.col(f"s.{c}"),
         key_fixes_partition=key_fixes_partition,
         null_safe=null_safe,
+        images=images,
     )
 
 

@@ -31,11 +31,14 @@ def conditional_count(predicate: Column) -> Column:
 
 def count_sum_avg(
     df: DataFrame, keys: Sequence[str], value: str, count_name: str = "total_races",
-    sum_name: str = "total_points", avg_name: str = "avg_points",
+    sum_name: str = "total_points", avg_name: str = "avg_points", count: str | None = None,
 ) -> DataFrame:
-    """Row count, total and mean of a value per group; mean is total over count."""
+    """Row count, total and mean of a value per group; mean is total over count.
+
+    If the rows are sums of other rows already, ``count`` names the column that counts those.
+    """
     groups = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
+        (F.sum(count) if count else F.count(F.lit(1))).alias(count_name),
         F.sum(value).cast("bigint").alias(sum_name),
     )
     return groups.withColumn(avg_name, (F.col(sum_name) / F.col(count_name)).cast("double"))

@@ -13,14 +13,9 @@ def filter_batch(df: DataFrame, file_date: str, column: str = "file_date") -> Da
     return df.where(F.col(column) == F.lit(file_date))
 
 
-def filter_in_values(df: DataFrame, column: str, values: DataFrame, values_column: str | None = None) -> DataFrame:
-    """Keeps rows whose ``column`` is among ``values``; null never matches.
-
-    The values stay a DataFrame and the filter is a left-semi join, so a long
-    list never passes through the driver.
-    """
-    other = values.select(F.col(values_column or column).alias(column)).distinct()
-    return df.join(other, on=column, how="left_semi")
+def filter_in_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Keeps rows whose ``column`` is among a few values; null never matches."""
+    return df.where(F.col(column).isin([v for v in values if v is not None]))
 
 
 def filter_top_finishers(df: DataFrame, max_position: int = 10, position: str = "position") -> DataFrame:

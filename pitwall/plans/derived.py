@@ -2,9 +2,9 @@
 
 * ``race_results``: the drop's results joined to races, circuits, drivers and
   teams, upserted by race and driver.
-* ``driver_standings`` / ``constructor_standings``: the seasons the drop
-  touched are rebuilt from all their rows and replace those seasons'
-  partitions; other seasons keep their files.
+* ``driver_standings`` / ``constructor_standings``: season totals take up what
+  the merge changed, and the touched seasons' partitions are replaced; no race
+  result is read again and other seasons keep their files.
 * ``calculated_race_results``: the drop's top-ten finishes scored ``11 -
   position`` and merged in with creation and update times; rows are never
   deleted.
@@ -19,8 +19,9 @@ from pitwall import feeds as fd
 from pitwall.functions.columns import position_score, race_bucket, truncate_to_int
 from pitwall.operators.merge import upsert_all_columns, upsert_selected_columns
 from pitwall.operators.relational import conditional_count, join_races_circuits, rank_within
-from pitwall.operators.rows import filter_batch, filter_in_values, filter_top_finishers
-from pitwall.operators.tables import overwrite_partitions
+from pitwall.operators.rows import filter_batch, filter_top_finishers
+from pitwall.plans import season_totals
+from pitwall.plans.bucket_sums import refresh_summary
 from pitwall.plans.warehouse import TABLE_COLUMNS, Warehouse
 
 RACE_RESULT_KEY = ("race_id", "driver_id")
@@ -64,48 +65,46 @@ def refresh_race_results(
         wh.read(spark, "results", scope), wh.read(spark, "races"), wh.read(spark, "circuits"),
         wh.read(spark, "drivers"), wh.read(spark, "constructors"), file_date, clock,
     ).withColumn(fd.RACE_BUCKET, race_bucket("race_id", wh.race_bucket_width))
-    upsert_all_columns(spark, wh.table("race_results"), rows, RACE_RESULT_KEY)
-
-
-def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Distinct non-null seasons holding a row written by the drop."""
-    return filter_batch(race_results, file_date).select("race_year").where(F.col("race_year").isNotNull()).distinct()
+    season_totals.log_stored_results(spark, wh, file_date)
+    report = upsert_all_columns(
+        spark, wh.table("race_results"), rows, RACE_RESULT_KEY,
+        images=lambda images: season_totals.log_change(spark, wh, images, file_date),
+    )
+    season_totals.take_up_changes(spark, wh)
+    refresh_summary(spark, wh, "season_buckets", "race_results", report.partitions)
 
 
-def refresh_touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Every row of the seasons the drop touched, whichever drop wrote it."""
-    rows = filter_in_values(race_results, "race_year", touched_seasons(race_results, file_date))
-    return rows.select(*race_results.columns)
+DRIVER_GROUP = ["race_year", "driver_name", "driver_nationality", "team"]
+TEAM_GROUP = ["race_year", "team"]
 
 
-def _standings(rows: DataFrame, keys: list[str]) -> DataFrame:
-    totals = rows.groupBy(*keys).agg(
+def _totals(race_results: DataFrame, keys: list[str]) -> DataFrame:
+    return race_results.groupBy(*keys).agg(
         F.sum("points").cast("double").alias("total_points"),
         conditional_count(F.col("position") == 1).cast("bigint").alias("wins"),
     )
+
+
+def _ranked(totals: DataFrame, table: str) -> DataFrame:
     order = [F.col("total_points").desc_nulls_last(), F.col("wins").desc()]
-    return rank_within(totals, ["race_year"], order, "rank")
+    return rank_within(totals, ["race_year"], order, "rank").select(*TABLE_COLUMNS[table])
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:
     """Points, wins and rank per season, driver name, nationality and team (one row per team driven for)."""
-    out = _standings(race_results, ["race_year", "driver_name", "driver_nationality", "team"])
-    return out.select(*TABLE_COLUMNS["driver_standings"])
+    return _ranked(_totals(race_results, DRIVER_GROUP), "driver_standings")
 
 
 def constructor_standings(race_results: DataFrame) -> DataFrame:
     """Points, wins and rank per season and team name."""
-    return _standings(race_results, ["race_year", "team"]).select(*TABLE_COLUMNS["constructor_standings"])
+    return _ranked(_totals(race_results, TEAM_GROUP), "constructor_standings")
 
 
-def refresh_driver_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> None:
-    seasons = refresh_touched_seasons(wh.read(spark, "race_results"), file_date)
-    overwrite_partitions(spark, driver_standings(seasons), wh.table("driver_standings"))
-
-
-def refresh_constructor_standings(spark: SparkSession, wh: Warehouse, file_date: str) -> None:
-    seasons = refresh_touched_seasons(wh.read(spark, "race_results"), file_date)
-    overwrite_partitions(spark, constructor_standings(seasons), wh.table("constructor_standings"))
+def refresh_standings(spark: SparkSession, wh: Warehouse, table: str, keys: list[str], file_date: str) -> None:
+    """Replaces the standings of the seasons the drop touched, from their stored totals."""
+    seasons = season_totals.touched_seasons(spark, wh, file_date)
+    rows = _ranked(season_totals.totals_of(spark, wh, seasons, keys), table)
+    season_totals.replace_seasons(spark, rows, wh.table(table), seasons)
 
 
 def calculated_rows(
@@ -136,18 +135,23 @@ def refresh_calculated_race_results(
         wh.read(spark, "results", scope), wh.read(spark, "drivers"), wh.read(spark, "constructors"),
         wh.read(spark, "races"), file_date,
     ).withColumn(fd.RACE_BUCKET, race_bucket("race_id", wh.race_bucket_width))
-    upsert_selected_columns(
+    report = upsert_selected_columns(
         spark, wh.table("calculated_race_results"), rows, CALCULATED_KEY,
         update_columns=("position", "points", "calculated_points"), clock=clock,
     )
+    refresh_summary(spark, wh, "finish_totals", "calculated_race_results", report.partitions)
 
 
 # Each refresher takes (spark, warehouse, drop, clock, scope); scope is the list of results
 # partitions the drop's results load rewrote, or None to read every partition.
 REFRESHERS = {
     "race_results": lambda spark, wh, d, clock, scope: refresh_race_results(spark, wh, d, clock, scope),
-    "driver_standings": lambda spark, wh, d, clock, scope: refresh_driver_standings(spark, wh, d),
-    "constructor_standings": lambda spark, wh, d, clock, scope: refresh_constructor_standings(spark, wh, d),
+    "driver_standings": lambda spark, wh, d, clock, scope: refresh_standings(
+        spark, wh, "driver_standings", DRIVER_GROUP, d
+    ),
+    "constructor_standings": lambda spark, wh, d, clock, scope: refresh_standings(
+        spark, wh, "constructor_standings", TEAM_GROUP, d
+    ),
     "calculated_race_results": lambda spark, wh, d, clock, scope: refresh_calculated_race_results(
         spark, wh, d, clock, scope
     ),

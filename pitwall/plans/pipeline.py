@@ -1,7 +1,8 @@
 """Building and refreshing the warehouse drop by drop, with a load log for restarts.
 
-Each drop runs twelve steps: the eight feed loads, then the four derived
-tables. When all twelve have run, one row per step is appended to the load
+Each drop runs twelve steps: the eight feed loads and the refreshes of the
+four derived tables. Each step starts as soon as the tables it reads are
+loaded, next to the steps that are still running. When all twelve have run, one row per step is appended to the load
 log. A build resumes from the first drop whose twelve steps are not all
 logged, so a stop costs at most one drop's work; reloading a drop is safe
 because snapshots are replaced and increments are upserted.
@@ -9,6 +10,8 @@ because snapshots are replaced and increments are upserted.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,21 @@ from pyspark.sql import types as T
 from pitwall import feeds as fd
 from pitwall.plans.derived import REFRESHERS
 from pitwall.plans.ingest import FAILED, load_feed_report
-from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts, table_fingerprint
+from pitwall.plans.side_by_side import run_side_by_side
+from pitwall.plans.warehouse import Warehouse, forget_files, open_warehouse, table_counts, table_fingerprint
 from pitwall.sources.landing import FeedSource
 
 STEPS: tuple[str, ...] = tuple(fd.FEEDS) + fd.DERIVED_TABLES
 
+# The steps whose tables a derived table is refreshed from.
+_DIMENSIONS = ("races", "drivers", "constructors")
+AFTER: dict[str, tuple[str, ...]] = {
+    "race_results": ("results", "circuits", *_DIMENSIONS),
+    "calculated_race_results": ("results", *_DIMENSIONS),
+    "driver_standings": ("race_results",),
+    "constructor_standings": ("race_results",),
+}
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_date", T.StringType()),
@@ -67,23 +80,30 @@ def load_drop(
     clock: Column | None = None,
     steps: tuple[str, ...] = STEPS,
 ) -> dict[str, str]:
-    """Runs the drop's feed loads, then its derived-table refreshes; returns each step's outcome.
+    """Runs the drop's feed loads and derived-table refreshes side by side; returns each step's outcome.
 
     The refreshes read only the results partitions the drop's results load
     rewrote, since every row the drop wrote lies in one of them. After a first
     or a failed load they look through all partitions for the drop's stored rows.
+    If a step raises an error, steps that do not need it still finish, the
+    drop is not logged, and the error is raised.
     """
-    outcomes: dict[str, str] = {}
-    scope = None
-    for step in steps:
-        if step in fd.FEEDS:
-            outcome, report = load_feed_report(spark, wh, source, step, file_date, data_source, clock)
-            if step == fd.RESULTS.name:
-                scope = report.partitions if report is not None else None
-        else:
-            REFRESHERS[step](spark, wh, file_date, clock, scope)
-            outcome = "loaded"
-        outcomes[step] = outcome
+    rewritten: dict[str, list[tuple] | None] = {}
+
+    def load(feed: str, session: SparkSession) -> str:
+        outcome, report = load_feed_report(session, wh, source, feed, file_date, data_source, clock)
+        rewritten[feed] = report.partitions if report is not None else None
+        return outcome
+
+    def refresh(table: str, session: SparkSession) -> str:
+        REFRESHERS[table](session, wh, file_date, clock, rewritten.get(fd.RESULTS.name))
+        return "loaded"
+
+    work = {step: partial(load if step in fd.FEEDS else refresh, step) for step in steps}
+    try:
+        outcomes = run_side_by_side(spark, work, AFTER)
+    finally:
+        forget_files(spark, wh)
     # A drop is logged once all its steps ran; a stop before that reruns the whole drop.
     _log_steps(spark, wh, file_date, outcomes)
     return outcomes

@@ -99,6 +99,23 @@ PRESENTATION_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
         "race_bucket BIGINT",
         (fd.RACE_BUCKET,),
     ),
+    # Kept for the refreshes and queries of the tables above: see plans/season_totals and plans/bucket_sums.
+    "race_result_changes": (
+        "sign INT, race_id BIGINT, driver_id BIGINT, race_year INT, driver_name STRING, driver_nationality STRING, "
+        "team STRING, points FLOAT, position INT, file_date STRING, change BIGINT",
+        ("file_date", "change"),
+    ),
+    "season_totals": (
+        "driver_name STRING, driver_nationality STRING, team STRING, results BIGINT, scored BIGINT, points DOUBLE, "
+        "wins BIGINT, change BIGINT, race_year INT",
+        ("race_year",),
+    ),
+    "season_buckets": ("race_year INT, file_date STRING, race_bucket BIGINT, bucket_block BIGINT", ("bucket_block",)),
+    "finish_totals": (
+        "race_year INT, driver_name STRING, team_name STRING, finishes BIGINT, points BIGINT, race_bucket BIGINT, "
+        "bucket_block BIGINT",
+        ("bucket_block",),
+    ),
 }
 
 # Tables hashed into buckets by race and driver inside each partition.
@@ -203,6 +220,12 @@ def open_warehouse(spark: SparkSession, wh: Warehouse) -> Warehouse:
     return wh
 
 
+def forget_files(spark: SparkSession, wh: Warehouse) -> None:
+    """Makes this session list the tables' files anew, after other sessions rewrote some."""
+    for name in (*PROCESSED_TABLES, *PRESENTATION_TABLES):
+        spark.catalog.refreshTable(wh.table(name))
+
+
 def reset_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Drops the processed and presentation layers with all their tables and files, then recreates them empty.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC clock, adaptive execution with partition
+# Settings every job relies on: equal shares of the executors for loads that run
+# side by side, UTC clock, adaptive execution with partition
 # coalescing and skew-join splitting, Arrow for pandas transfers, and letting
 # a table bucketed by race and driver serve groupings and joins on those
 # plus more keys without a shuffle.
 DEFAULT_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

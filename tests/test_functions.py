@@ -48,8 +48,8 @@ def test_top_k_keeps_ties_at_k(spark):
 
 
 def test_season_leaders_exclude_null_name(spark):
-    rows = [(2020, None, 10)] * 3 + [(2020, "a", 9)] * 3 + [(2021, "a", 1)]
-    calc = spark.createDataFrame(rows, "race_year int, driver_name string, calculated_points int")
+    rows = [(2020, None, 3, 30), (2020, "a", 2, 18), (2020, "a", 1, 9), (2021, "a", 1, 1)]
+    calc = spark.createDataFrame(rows, "race_year int, driver_name string, finishes bigint, points bigint")
     out = dominance.top_drivers_by_season(calc, k=1, minimum=1).collect()
     assert [(r.race_year, r.driver_name, r.total_races) for r in out] == []
     out = dominance.top_drivers_by_season(calc, k=2, minimum=1).collect()

@@ -110,3 +110,20 @@ def test_an_unbucketed_write_leaves_one_file_per_partition(spark, table):
     rows = _frame(spark, [(k, "v", k % 5) for k in range(200)]).repartition(7)
     upsert_all_columns(spark, table, rows, ["k"], False)
     assert spark.table(table).select(F.input_file_name()).distinct().count() == 5
+
+
+def test_large_partitions_are_written_by_several_tasks_and_small_ones_together(spark, table):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200000")
+    try:
+        rows = spark.range(60_000).select(
+            F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"),
+            F.when(F.col("id") < 59_000, 0).otherwise(F.col("id") % 20).alias("p"),
+        )
+        overwrite_partitions(spark, rows, table)
+    finally:
+        spark.conf.unset(size)
+    files = spark.table(table).groupBy("p").agg(F.countDistinct("_metadata.file_path").alias("n"), F.count("*").alias("rows"))
+    found = {r.p: (r.n, r.rows) for r in files.collect()}
+    assert found[0][0] > 2 and sum(n for _, n in found.values()) == 60_000
+    assert all(found[p][0] <= 2 for p in range(1, 20))
