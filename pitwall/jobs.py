@@ -30,6 +30,7 @@ from pitwall.operators.tables import (
 )
 from pitwall.plans import dominance, laps, reports, validation
 from pitwall.plans.bucket_sums import rows_of_touched_seasons
+from pitwall.plans.change_log import load_results_logged, read_results_log
 from pitwall.plans.ingest import load_feed
 from pitwall.plans.pipeline import STEPS, load_all_drops as build_warehouse, load_drop, rerun_drop as rerun
 from pitwall.plans.race_partitions import (
@@ -173,6 +174,14 @@ def ingest_qualifying(
     return _load_alone(spark, feeds_dir, "qualifying", file_date, data_source)
 
 
+def results_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every stored result that a drop added or changed, with the values before and after."""
+    wh, source = open_warehouse(spark, scratch_warehouse(spark, "changes")), LandingTables(feeds_dir)
+    for day in source.drop_dates(spark):
+        load_results_logged(spark, wh, source, day)
+    return read_results_log(spark, wh)
+
+
 # Presentation tables ----------------------------------------------------------------------
 
 

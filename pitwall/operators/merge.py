@@ -144,7 +144,7 @@ def drop_partition_values(spark: SparkSession, table: str, part_cols: Sequence[s
     each of its partitions is first overwritten with no rows, which deletes
     them, and then forgotten.
     """
-    specs = [", ".join(f"{c} = {_sql_literal(v)}" for c, v in zip(part_cols, r)) for r in rows]
+    specs = [", ".join(f"{c} = {sql_literal(v)}" for c, v in zip(part_cols, r)) for r in rows]
     if not specs:
         return 0
     if spark.catalog.getTable(table).tableType != "MANAGED":
@@ -159,7 +159,8 @@ def drop_partition_values(spark: SparkSession, table: str, part_cols: Sequence[s
     return len(specs)
 
 
-def _sql_literal(v) -> str:
+def sql_literal(v) -> str:
+    """A partition value as it stands in a ``PARTITION (...)`` clause."""
     if v is None:
         return "null"
     if isinstance(v, str):

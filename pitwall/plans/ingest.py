@@ -8,6 +8,8 @@ deduplicated within the drop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,13 @@ def load_feed_report(
     file_date: str,
     data_source: str = "",
     clock: Column | None = None,
+    images: Callable[[DataFrame], None] | None = None,
 ) -> tuple[str, MergeReport | None]:
     """Loads one feed of one drop; returns the outcome and, for increments, what the merge rewrote.
 
     The outcome is ``loaded``, or ``failed`` when the merge found a conflict;
-    a failed load leaves its table exactly as before.
+    a failed load leaves its table exactly as before. ``images`` gets the old
+    and new rows of an increment, as for ``merge_into``.
     """
     feed = fd.FEEDS[feed_name]
     rows = prepare_feed(feed, source.read(spark, feed, file_date), file_date, data_source, wh.race_bucket_width, clock)
@@ -70,7 +74,9 @@ def load_feed_report(
         overwrite_table(spark, rows, table)
         return LOADED, None
     try:
-        report = upsert_all_columns(spark, table, rows, feed.merge_key, key_fixes_partition="race_id" in feed.merge_key)
+        report = upsert_all_columns(
+            spark, table, rows, feed.merge_key, key_fixes_partition="race_id" in feed.merge_key, images=images
+        )
     except MergeConflictError:
         return FAILED, None
     return LOADED, report
@@ -87,51 +93,3 @@ def load_feed(
 ) -> str:
     """Loads one feed of one drop; returns ``loaded`` or ``failed``."""
     return load_feed_report(spark, wh, source, feed_name, file_date, data_source, clock)[0]
-
-
-def ingest_circuits(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Replaces the processed circuits with the drop's snapshot."""
-    return load_feed(spark, wh, source, "circuits", file_date, data_source, clock)
-
-
-def ingest_races(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Replaces the processed race calendar, with a parsed start timestamp."""
-    return load_feed(spark, wh, source, "races", file_date, data_source, clock)
-
-
-def ingest_constructors(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Replaces the processed team list."""
-    return load_feed(spark, wh, source, "constructors", file_date, data_source, clock)
-
-
-def ingest_drivers(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Replaces the processed driver list, with a flat full name."""
-    return load_feed(spark, wh, source, "drivers", file_date, data_source, clock)
-
-
-def ingest_results(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Deduplicates the drop's results and upserts them by result and race."""
-    return load_feed(spark, wh, source, "results", file_date, data_source, clock)
-
-
-def ingest_pit_stops(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Upserts the drop's pit stops by driver, race and stop."""
-    return load_feed(spark, wh, source, "pit_stops", file_date, data_source, clock)
-
-
-def ingest_lap_times(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Upserts the drop's lap times by driver, race and lap."""
-    return load_feed(spark, wh, source, "lap_times", file_date, data_source, clock)
-
-
-def ingest_qualifying(spark, wh, source, file_date, data_source="", clock=None) -> str:
-    """Upserts the drop's qualifying rows by qualifying id, moving rows between races if needed."""
-    return load_feed(spark, wh, source, "qualifying", file_date, data_source, clock)
-
-
-def ingest_drop(
-    spark: SparkSession, wh: Warehouse, source: FeedSource, file_date: str, data_source: str = "",
-    clock: Column | None = None,
-) -> dict[str, str]:
-    """Loads all eight feeds of one drop; returns each feed's outcome."""
-    return {name: load_feed(spark, wh, source, name, file_date, data_source, clock) for name in fd.FEEDS}

@@ -352,7 +352,24 @@ UPSERT_ALL_COLUMNS_SQL = f"""WITH up_batch AS (
 SELECT resultId, raceId, driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps,
        time, milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed, statusId, file_date FROM up2"""
 
+# Rows of each loaded drop that were not stored before or had other values.
+_CHANGED = [
+    f"""SELECT b.file_date, b.resultId AS result_id, b.raceId AS race_id,
+  CASE WHEN t.resultId IS NULL THEN 'added' ELSE 'changed' END AS change,
+  b.driverId AS driver_id, b.constructorId AS constructor_id, b.position, b.points, t.driverId AS old_driver_id,
+  t.constructorId AS old_constructor_id, t.position AS old_position, t.points AS old_points
+FROM res_loaded b LEFT JOIN {before} t ON t.resultId = b.resultId AND t.raceId = b.raceId
+WHERE b.n = {n} AND (t.resultId IS NULL OR (b.driverId, b.constructorId, b.number, b.grid, b.position, b.positionText,
+  b.positionOrder, b.points, b.laps, b.time, b.milliseconds, b.fastestLap, b.rank, b.fastestLapTime,
+  b.fastestLapSpeed) IS DISTINCT FROM (t.driverId, t.constructorId, t.number, t.grid, t.position, t.positionText,
+  t.positionOrder, t.points, t.laps, t.time, t.milliseconds, t.fastestLap, t.rank, t.fastestLapTime,
+  t.fastestLapSpeed))"""
+    for n, before in ((1, "(SELECT * FROM res1 WHERE false)"), *((n, f"res{n - 1}") for n in range(2, DROP_COUNT + 1)))
+]
+RESULTS_CHANGE_LOG_SQL = f"WITH {RESULTS_STATE}\n" + "\nUNION ALL\n".join(_CHANGED)
+
 ALL: dict[str, str] = {
+    "results_change_log": RESULTS_CHANGE_LOG_SQL,
     "dominant_drivers": DOMINANT_DRIVERS_SQL,
     "dominant_teams": DOMINANT_TEAMS_SQL,
     "dominant_drivers_ranked": DOMINANT_DRIVERS_RANKED_SQL,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall import feeds as fd
 from pitwall.sources.files import drop_path, read_feed_file
+from pitwall.sources.rejects import rejected_lines, set_rejects_aside
 
 
 class FeedSource(Protocol):
@@ -37,14 +38,29 @@ def _conform(df: DataFrame, feed: fd.FeedSpec, with_date: bool = False) -> DataF
 
 
 class DeliveredFiles:
-    """Raw text deliveries under ``<raw_root>/<file_date>/``."""
+    """Raw text deliveries under ``<raw_root>/<file_date>/``.
 
-    def __init__(self, raw_root: str, dates: list[str]):
+    With a folder for ``rejects``, broken lines of JSON-lines feeds are set
+    aside there, by feed and drop, instead of being read as rows of nulls.
+    """
+
+    def __init__(self, raw_root: str, dates: list[str], rejects: str | None = None):
         self.raw_root = raw_root
         self.dates = sorted(dates)
+        self.rejects = rejects
+
+    def _checked(self, feed: fd.FeedSpec, file_date: str) -> str:
+        return f"{self.rejects.rstrip('/')}/{feed.name}/file_date={file_date}"
 
     def read(self, spark: SparkSession, feed: fd.FeedSpec, file_date: str) -> DataFrame:
-        return read_feed_file(spark, feed, drop_path(self.raw_root, file_date, feed))
+        path = drop_path(self.raw_root, file_date, feed)
+        if self.rejects and feed.delivery == fd.JSON_LINES:
+            return set_rejects_aside(spark, path, feed.raw_schema, self._checked(feed, file_date))
+        return read_feed_file(spark, feed, path)
+
+    def read_rejects(self, spark: SparkSession, feed: fd.FeedSpec, file_date: str) -> DataFrame:
+        """The text (``record``) of the lines that reading the feed's drop has set aside."""
+        return rejected_lines(spark, self._checked(feed, file_date))
 
     def read_all(self, spark: SparkSession, feed: fd.FeedSpec) -> DataFrame:
         parts = [self.read(spark, feed, d).withColumn("file_date", F.lit(d)) for d in self.dates]
