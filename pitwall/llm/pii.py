@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitwall.llm.words import slices
+
 CERTAIN = ("email", "ip", "card", "phone")
 POSSIBLE = ("pan", "iban", "ssn", "telephone", "secret")
 KINDS = CERTAIN + POSSIBLE
@@ -35,7 +37,7 @@ _PAN = re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _TELEPHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,39}[0-9])[A-Za-z0-9_-]{20,80}(?![A-Za-z0-9])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+")
 
 _CONTEXT = {
     "pan": re.compile(r"card|visa|master|karte|tarjeta|carte", re.I),
@@ -145,7 +147,7 @@ def personal_data(documents: DataFrame, text: str = "text", spans: str = "pii",
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text to search"):
             texts = batch.column(len(kept)).to_pylist()
             found = [find_spans(t) if t else [] for t in texts]
             new = [pa.array([[dict(zip(("kind", "start", "end", "score"), s)) for s in f] for f in found], _SPANS)]

@@ -16,7 +16,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.tables import broadcast_if_small, stored
@@ -25,7 +25,7 @@ MIN_WORDS = 50
 CORE = 0.7  # share of a group that the fit must cover
 STEPS = 4
 CUTOFF = 6.0  # largest accepted Mahalanobis distance
-MIN_GROUP = 100  # smaller sources of a language are judged together
+MIN_GROUP = 100  # smaller sources are judged by their whole language
 
 # Each statistic and its least standard deviation, which keeps the covariance
 # regular where nearly all documents agree (most have no symbols at all).
@@ -91,16 +91,18 @@ def _grouped(counted: DataFrame, by: tuple[str, str]) -> DataFrame:
 def group_estimates(counted: DataFrame, by: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """Robust centre and whitening matrix per language and source, from a table with text counts.
 
-    Sources with fewer than MIN_GROUP usable documents share one estimate per
-    language. The table is read once per step, so pass a stored one.
+    Languages get an estimate of their own, from all their usable documents, if
+    one of their sources has fewer than MIN_GROUP. The table is read once per step, so pass a stored one.
     """
     usable = _grouped(counted.where(~base_failed()), by)
-    rows = stored(usable.groupBy("own group", "language group").count(), "quality-groups")
-    rows = rows.select("own group", F.when(F.col("count") < MIN_GROUP, F.col("language group")).alias("shared"))
+    counts = stored(usable.groupBy("own group", "language group").count(), "quality-groups")
+    some_small = F.min("count").over(Window.partitionBy("language group")) < MIN_GROUP
+    names = F.array(F.when(F.col("count") >= MIN_GROUP, F.col("own group")), F.when(some_small, F.col("language group")))
+    rows = counts.select("own group", F.array_compact(names).alias("groups"))
     x = [F.col(name) for name in FEATURES]
     points = stored(
         usable.join(broadcast_if_small(rows), "own group").select(
-            F.coalesce("shared", "own group").alias("group"), *[F.expr(f).alias(n) for n, (f, _) in FEATURES.items()]
+            F.explode("groups").alias("group"), *[F.expr(f).alias(n) for n, (f, _) in FEATURES.items()]
         ),
         "quality-points",
     )
@@ -123,8 +125,8 @@ def judge(counted: DataFrame, estimates: DataFrame, by: tuple[str, str] = ("lang
     """Add base_failed and kept to a table with text counts; all rows and columns stay.
 
     A document is kept if it passes the fixed limits and lies within CUTOFF of
-    its group's centre. Where a language has fewer than MIN_GROUP documents in
-    its small sources together, those documents are judged by the limits alone.
+    its group's centre. Documents of a language with fewer than MIN_GROUP usable
+    documents are judged by the limits alone.
     Null languages and sources form groups of their own.
     """
     fit = F.struct("centre", "whiten")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.tables import stored
 from pitwall.llm.words import Words, per_text, slices, spans_hash, split_words
 
+KEY = "id struct<id:long,digest:long>"  # tells documents apart: texts that share an id differ in the digest
 INTERVALS = "array<struct<start:int,end:int>>"
 _INTERVALS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _ANCHORS = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -69,7 +70,7 @@ def _outlines(documents: DataFrame, size: int) -> DataFrame:
             )
 
     return documents.mapInArrow(
-        run, "id long, n_words long, whole long, anchors array<struct<anchor:long,start:int,end:int>>"
+        run, f"{KEY}, n_words long, whole long, anchors array<struct<anchor:long,start:int,end:int>>"
     )
 
 
@@ -92,12 +93,12 @@ def _windows(documents: DataFrame, size: int) -> DataFrame:
             position, row = _expand(batch.column(2))
             first = words.bounds[:-1][row] + position
             hashes = spans_hash(words.codes, first, first + size).view(np.int64)
-            ids = np.asarray(batch.column(0))[row]
+            ids = batch.column(0).take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(ids), pa.array(position, pa.int32())], names=["window", "id", "position"]
+                [pa.array(hashes), ids, pa.array(position, pa.int32())], names=["window", "id", "position"]
             )
 
-    return documents.mapInArrow(run, "window long, id long, position int")
+    return documents.mapInArrow(run, f"window long, {KEY}, position int")
 
 
 def repeated_windows(documents: DataFrame, size: int) -> DataFrame:
@@ -151,9 +152,13 @@ def without_repeated_passages(documents: DataFrame, size: int = 50, id: str = "d
     n_removed and kept_text (the other words, joined by one space), a row per
     input row. Windows are judged on the input, not on what is left. Repeats
     inside one document stay, as do texts with fewer than ``size`` words. A
-    null text has no words.
+    null text has no words. A null id counts as the smallest. Of different texts
+    that share an id, one counts as earlier than the other; rows equal in id
+    and text count as one document and get equal results.
     """
-    plain = documents.select(documents[f"`{id}`"].cast("long").alias("id"), documents[f"`{text}`"].alias("text"))
+    own, whole = documents[f"`{id}`"].cast("long"), documents[f"`{text}`"]
+    key = F.struct(own.alias("id"), F.xxhash64(whole).alias("digest"))
+    plain = documents.select(key.alias("id"), whole.alias("text"))
     found = plain.join(repeated_windows(plain, size), "id", "left").select("id", "text", "positions", "copy")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +173,7 @@ def without_repeated_passages(documents: DataFrame, size: int = 50, id: str = "d
                 kept.append(b" ".join(np.array(parts, object)[~own] if own.any() else parts).decode())
             n_removed = per_text(removed, words.bounds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words.counts, pa.int64()), intervals, pa.array(n_removed), pa.array(kept)],
+                [batch.column(0).field(0), pa.array(words.counts, pa.int64()), intervals, pa.array(n_removed), pa.array(kept)],
                 names=[id, "n_words", "removed", "n_removed", "kept_text"],
             )
 

@@ -20,7 +20,6 @@ from pitwall.llm.tables import hashed_sample
 from pitwall.llm.words import Words, slices, spans_hash, split_words
 
 SAMPLE = 5000  # labelled texts that training may use
-SAMPLE_CHARS = 50_000  # longer texts are left out of the sample
 GRAMS = (3, 4, 5)  # bytes of an n-gram; words are enclosed in < and >
 BUCKETS, SIZE = 1 << 17, 8
 PASSAGE = 1  # words that are averaged
@@ -163,7 +162,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Model:
 
 
 def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
-    """Train on a sample of about SAMPLE labelled texts of at most SAMPLE_CHARS characters each.
+    """Train on a sample of about SAMPLE labelled texts.
 
     The sample is drawn from the labels, whose other columns don't matter, and
     is the same in every run. Labels other than 0 and 1 and null texts take no part.
@@ -172,7 +171,7 @@ def fit(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     drawn = hashed_sample(known.where(F.col("label").isin(0, 1)), SAMPLE)
     texts = documents.select(documents[f"`{id}`"].alias("id"), documents[f"`{text}`"].alias("text"))
     # The sample's size is bounded, so the texts need not be shuffled to meet it.
-    rows = texts.join(F.broadcast(drawn), "id").where(F.length("text") <= SAMPLE_CHARS).orderBy("id", "text", "label")
+    rows = texts.join(F.broadcast(drawn), "id").where("text is not null").orderBy("id", "text", "label")
     sample = rows.select("text", "label").toArrow().combine_chunks()
     texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
     return train(texts, np.asarray(sample["label"], dtype=np.int64))

@@ -148,3 +148,25 @@ def test_digest_of_nothing_kept(spark):
     assert [hashlib.sha256(r.kept_text.encode()).hexdigest() for r in kept] == [
         hashlib.sha256(t.encode()).hexdigest() for t in (words, "")
     ]
+
+
+def test_a_small_source_is_judged_by_its_language(spark):
+    draw = random.Random(8)
+    plain = [" ".join("abcde"[: draw.randrange(2, 6)] + str(draw.randrange(999)) for _ in range(90)) for _ in range(320)]
+    rows = [(k, t, "en", "small" if k >= 290 else "large") for k, t in enumerate(plain[:300])]
+    rows += [(k, " ".join(f"{w}###" for w in plain[k].split()), "en", "small") for k in range(300, 320)]
+    rows += [(400 + k, plain[k], "xx", "rare") for k in range(3)]
+    counted = text_stats.with_counts(spark.createDataFrame(rows, SCHEMA), keep_text=False)
+    kept = {r.doc_id: r.kept for r in quality.judge(counted, quality.group_estimates(counted)).collect()}
+    assert {k for k, good in kept.items() if not good} == set(range(300, 320))
+
+
+def test_repeated_passages_with_shared_ids(spark):
+    words = [f"w{k}" for k in range(40)]
+    rows = [(1, " ".join(words)), (1, "x " + " ".join(words)), (1, " ".join(words)), (2, " ".join(words)), (None, "y z"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.without_repeated_passages(frame, size=20).collect()
+    assert len(found) == len(rows)
+    of = sorted((r.doc_id, r.n_words, r.n_removed) for r in found if r.doc_id is not None)
+    assert of[-1] == (2, 40, 40) and {r.n_removed for r in found if r.doc_id is None} == {0}
+    assert of[:3] in ([(1, 40, 0), (1, 40, 0), (1, 41, 40)], [(1, 40, 40), (1, 40, 40), (1, 41, 0)])

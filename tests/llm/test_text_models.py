@@ -81,17 +81,39 @@ def test_toxicity_model_knows_unseen_texts_and_spellings(spark):
     assert toxicity.with_scores(frame.limit(0), model).count() == 0
 
 
+def test_long_secrets_are_found_whole():
+    key = "ab-" * 30 + "0f" * 64  # made up for the test
+    assert [s[:3] for s in pii.find_spans(f"the secret is {key}.")] == [("secret", 14, 14 + len(key))]
+    assert pii.find_spans("secret " + "-" * 200_000 + " secret " + "a" * 200_000) == []
+
+
 def test_every_subword_is_scored_once_and_from_its_own_text():
     draw = np.random.default_rng(1)
     ids, bounds = draw.integers(0, 40, 500), np.array([0, 2, 30, 31, 300, 500])
     model = attention.train(ids, bounds, 40)
-    together = model.log_probability(ids, bounds)
+    together, opened = model.log_probability(ids, bounds)
+    assert np.allclose(opened, 0, atol=1e-5)  # every id opens a word here
     assert (together[bounds[:-1]] == 0).all() and (np.delete(together, bounds[:-1]) < 0).all()
     shares = np.bincount(model.classes, np.exp(model.log_share), attention.CLASSES)
     assert np.allclose(shares[np.unique(model.classes)], 1, atol=1e-5)
     changed = ids.copy()
     changed[31:300] = 7
-    assert np.allclose(model.log_probability(changed, bounds)[:31], together[:31], atol=1e-5)
+    assert np.allclose(model.log_probability(changed, bounds)[0][:31], together[:31], atol=1e-5)
+
+
+def naive_score(model, tokens, seen, total):
+    """Log10 probability of one text, word by word; the last token, None, is its end."""
+    encode, end = model.subwords.encoding.encode_ordinary, model.subwords.end
+    words = [[end] if t is None else encode(" " + t) for t in tokens]
+    ids = np.array([end, *(i for word in words for i in word)])
+    logs, opened = model.attention.log_probability(ids, np.array([0, len(ids)]))
+    place, score = 1, 0.0
+    for token, word in zip(tokens, words):
+        after = place + len(word)
+        chance = logs[place:after].sum() - opened[place] + (opened[after] if after < len(ids) else 0)
+        score += math.log10(model.by_count * seen[token] / total + (1 - model.by_count) * math.exp(chance))
+        place = after
+    return score
 
 
 def test_language_scores(spark):
@@ -109,6 +131,7 @@ def test_language_scores(spark):
         base = sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in own)
         assert (r.n_tokens, r.n_known) == (len(own), sum(seen[t] > 0 for t in own))
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
+        assert abs(r.score - naive_score(model, own, seen, total)) < 1e-3
     assert language_model.with_scores(rows.limit(0), model).count() == 0
 
 
