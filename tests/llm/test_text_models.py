@@ -111,7 +111,8 @@ def naive_score(model, tokens, seen, total):
     for token, word in zip(tokens, words):
         after = place + len(word)
         chance = logs[place:after].sum() - opened[place] + (opened[after] if after < len(ids) else 0)
-        score += math.log10(model.by_count * seen[token] / total + (1 - model.by_count) * math.exp(chance))
+        counted = (seen[token] + 1) / (total + len(seen) + 1)
+        score += math.log10(model.by_count * counted + (1 - model.by_count) * math.exp(chance))
         place = after
     return score
 
