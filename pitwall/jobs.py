@@ -31,7 +31,9 @@ from pitwall.operators.tables import (
 from pitwall.plans import dominance, laps, reports, validation
 from pitwall.plans.bucket_sums import rows_of_touched_seasons
 from pitwall.plans.change_log import load_results_logged, read_results_log
+from pitwall.plans.derived import race_results_rows
 from pitwall.plans.ingest import load_feed
+from pitwall.plans.name_history import update_history
 from pitwall.plans.pipeline import STEPS, load_all_drops as build_warehouse, load_drop, rerun_drop as rerun
 from pitwall.plans.race_partitions import (
     RESULTS_COLUMNS,
@@ -41,6 +43,7 @@ from pitwall.plans.race_partitions import (
     results_batch,
     upsert_results,
 )
+from pitwall.plans.stale_results import stale_race_results as differing_results
 from pitwall.plans.warehouse import Warehouse, open_warehouse, table_counts
 from pitwall.session import shared_folder
 from pitwall.sources.landing import LandingTables
@@ -182,6 +185,14 @@ def results_change_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return read_results_log(spark, wh)
 
 
+def driver_and_team_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every name and nationality that drivers and teams have had, with the drops they held from and to."""
+    wh, source = scratch_warehouse(spark, "history"), LandingTables(feeds_dir)
+    for day in source.drop_dates(spark):
+        history = update_history(spark, wh, source, day)
+    return history
+
+
 # Presentation tables ----------------------------------------------------------------------
 
 
@@ -330,6 +341,12 @@ def orphan_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return validation.orphan_references(spark, LandingTables(feeds_dir))
 
 
+def stale_race_results(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Race results that later renames or corrections left out of date."""
+    tables = [_read(spark, feeds_dir, name) for name in ("results", "races", "circuits", "drivers", "constructors")]
+    return differing_results(_read(spark, feeds_dir, "race_results"), race_results_rows(*tables, None))
+
+
 def duplicate_keys_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return validation.duplicate_keys_report(spark, LandingTables(feeds_dir))
 

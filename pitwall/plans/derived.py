@@ -30,9 +30,9 @@ CALCULATED_KEY = ("driver_id", "race_id")
 
 def race_results_rows(
     results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
-    file_date: str, clock: Column | None = None,
+    file_date: str | None, clock: Column | None = None,
 ) -> DataFrame:
-    """One wide row per result of the drop; rows with an unknown or null id on any join drop out."""
+    """One wide row per result of the drop, or of all drops; rows with an unknown or null id on any join drop out."""
     race_info = join_races_circuits(
         races.select(
             "race_id", "race_year", F.col("name").alias("race_name"),
@@ -45,13 +45,14 @@ def race_results_rows(
         F.col("nationality").alias("driver_nationality"),
     )
     team_info = constructors.select("constructor_id", F.col("name").alias("team"))
-    batch = filter_batch(results, file_date).select(
-        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", F.col("time").alias("race_time"),
+    batch = results if file_date is None else filter_batch(results, file_date)
+    batch = batch.select(
+        "file_date", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", F.col("time").alias("race_time"),
         "points", "position",
     )
     now = (clock if clock is not None else F.current_timestamp()).cast("timestamp")
     joined = batch.join(race_info, "race_id").join(driver_info, "driver_id").join(team_info, "constructor_id")
-    return joined.withColumns({"file_date": F.lit(file_date), "created_date": now}).select(
+    return joined.withColumn("created_date", now).select(
         *TABLE_COLUMNS["race_results"]
     )
 

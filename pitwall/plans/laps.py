@@ -108,8 +108,10 @@ def approx_distinct_drivers_by_season(results: DataFrame, races: DataFrame) -> D
 
 
 def _laps_with_stops(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Timed laps with the driver's median time in the race and whether the driver stopped in that lap."""
-    timed = laps.where(F.col("milliseconds").isNotNull()).select("race_id", "driver_id", "lap", "milliseconds")
+    """Timed laps, repeated ones once, with the driver's median time in the race and whether there was a stop."""
+    timed = laps.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "driver_id", "lap").agg(
+        F.min("milliseconds").alias("milliseconds")
+    )
     stops = pit_stops.select("race_id", "driver_id", "lap").distinct().withColumn("stopped", F.lit(True))
     median = timed.groupBy("race_id", "driver_id").agg(F.median("milliseconds").alias("median_ms"))
     return timed.join(stops, ["race_id", "driver_id", "lap"], "left").join(median, ["race_id", "driver_id"])

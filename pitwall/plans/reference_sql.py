@@ -368,7 +368,51 @@ WHERE b.n = {n} AND (t.resultId IS NULL OR (b.driverId, b.constructorId, b.numbe
 ]
 RESULTS_CHANGE_LOG_SQL = f"WITH {RESULTS_STATE}\n" + "\nUNION ALL\n".join(_CHANGED)
 
+_STALE_COLUMNS = (
+    "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number", "driver_nationality",
+    "team", "grid", "fastest_lap", "race_time", "points", "position",
+)
+_RACE_DATE = "try_strptime(r.date || ' ' || r.time, '%Y-%m-%d %H:%M:%S') AS race_date"
+STALE_RACE_RESULTS_SQL = f"""WITH {RACE_RESULTS_STATE},
+kept AS (SELECT rr.*, {_RACE_DATE} FROM rr JOIN races r ON r.raceId = rr.race_id AND r.file_date = rr.file_date),
+built AS (
+  SELECT k.raceId AS race_id, k.driverId AS driver_id, r.year AS race_year, r.name AS race_name, {_RACE_DATE},
+         c.location AS circuit_location, dr.name.forename || ' ' || dr.name.surname AS driver_name,
+         dr.number AS driver_number, dr.nationality AS driver_nationality, co.name AS team, k.grid,
+         k.fastestLap AS fastest_lap, k.time AS race_time, k.points, k.position
+  FROM res{DROP_COUNT} k
+  JOIN races r ON r.raceId = k.raceId AND r.file_date = {LAST_DROP}
+  JOIN circuits c ON c.circuitId = r.circuitId AND c.file_date = {LAST_DROP}
+  JOIN drivers dr ON dr.driverId = k.driverId AND dr.file_date = {LAST_DROP}
+  JOIN constructors co ON co.constructorId = k.constructorId AND co.file_date = {LAST_DROP}
+  QUALIFY row_number() OVER (PARTITION BY k.raceId, k.driverId ORDER BY k.file_date DESC) = 1
+),
+compared AS (
+  SELECT coalesce(a.race_id, b.race_id) AS race_id, coalesce(a.driver_id, b.driver_id) AS driver_id,
+         CASE WHEN a.race_id IS NULL THEN 'missing' WHEN b.race_id IS NULL THEN 'extra' ELSE 'changed' END AS status,
+         concat_ws(',', {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _STALE_COLUMNS)}) AS f
+  FROM kept a FULL JOIN built b ON a.race_id = b.race_id AND a.driver_id = b.driver_id
+)
+SELECT race_id, driver_id, status, CASE WHEN status = 'changed' THEN f END AS fields FROM compared
+WHERE status <> 'changed' OR f <> ''"""
+
+# Runs of consecutive drops with the same name and nationality.
+DRIVER_AND_TEAM_HISTORY_SQL = f"""WITH {DROPS},
+listed AS (
+  SELECT DISTINCT 'driver' AS kind, driverId AS id, name.forename || ' ' || name.surname AS name, nationality, n
+  FROM drivers JOIN drops USING (file_date)
+  UNION SELECT DISTINCT 'team', constructorId, name, nationality, n FROM constructors JOIN drops USING (file_date)
+),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY kind, id, name, nationality ORDER BY n) AS run FROM listed),
+versions AS (
+  SELECT kind, id, name, nationality, min(n) AS first, max(n) AS last FROM runs GROUP BY kind, id, name, nationality, run
+)
+SELECT kind, id, name, nationality, a.file_date AS valid_from, b.file_date AS valid_to
+FROM versions JOIN drops a ON a.n = first LEFT JOIN drops b ON b.n = last + 1"""
+
 ALL: dict[str, str] = {
+    "stale_race_results": STALE_RACE_RESULTS_SQL,
+    "driver_and_team_history": DRIVER_AND_TEAM_HISTORY_SQL,
     "results_change_log": RESULTS_CHANGE_LOG_SQL,
     "dominant_drivers": DOMINANT_DRIVERS_SQL,
     "dominant_teams": DOMINANT_TEAMS_SQL,

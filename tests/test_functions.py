@@ -60,6 +60,7 @@ def test_season_leaders_exclude_null_name(spark):
 
 def test_lap_consistency_and_pit_stop_loss_leave_out_each_other(spark):
     laps = [(1, 7, lap, ms) for lap, ms in enumerate([100, 102, 98, 130, 100, 200], start=1)] + [(1, 8, 1, None)]
+    laps += [(1, 7, 4, 130), (1, 7, 6, 200), (1, 7, 6, 200)]  # repeated laps count once
     laps = spark.createDataFrame(laps, "race_id bigint, driver_id bigint, lap int, milliseconds int")
     stops = spark.createDataFrame([(1, 7, 4), (1, 7, 4), (1, 9, 1)], "race_id bigint, driver_id bigint, lap int")
     even = lap_time_consistency(laps, stops).collect()
