@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.feeds import RACE_BUCKET
+from pitwall.feeds import RACE_BUCKET, RACE_BUCKETS
 
 # Layout of the date and time text that races carry for their start.
 RACE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
@@ -70,5 +70,9 @@ def truncate_to_int(col: str) -> Column:
 
 
 def race_bucket(race_col: str, width: int) -> Column:
-    """Coarse partition value of a race id: consecutive races share a partition."""
-    return F.floor(F.col(race_col) / F.lit(width)).cast("bigint").alias(RACE_BUCKET)
+    """Coarse partition value of a race id: runs of ``width`` consecutive races share a partition.
+
+    The runs are dealt over RACE_BUCKETS partitions in turn, so a table never
+    has more, however many races there are or however far apart their ids lie.
+    """
+    return F.pmod(F.floor(F.col(race_col) / F.lit(width)), F.lit(RACE_BUCKETS)).cast("bigint").alias(RACE_BUCKET)

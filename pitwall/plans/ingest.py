@@ -47,7 +47,7 @@ def prepare_feed(
         tiebreak = F.xxhash64(*[F.col(c) for c in TABLE_COLUMNS[feed.name] if c != "ingestion_date"])
         df = dedup_by_key(df, feed.dedup_key, [*feed.dedup_order, tiebreak])
     if feed.partitioned:
-        df = df.withColumn(fd.RACE_BUCKET, race_bucket("race_id", bucket_width or 256))
+        df = df.withColumn(fd.RACE_BUCKET, race_bucket("race_id", bucket_width or fd.RACE_BUCKET_WIDTH))
     return df
 
 

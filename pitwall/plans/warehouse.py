@@ -3,10 +3,11 @@
 ``raw`` holds external tables over delivered files, ``processed`` one table
 per feed and ``presentation`` the derived tables. Fact tables and the
 per-result presentation tables are partitioned by ``race_bucket``
-(``race_id div race_bucket_width``): consecutive races share a partition, so
-a drop rewrites a few coarse partitions instead of thousands of tiny ones.
-Choose the width so a partition of the largest table (lap times) holds a few
-hundred megabytes.
+(``race_id div race_bucket_width``, dealt over 64 partitions): consecutive races
+share a partition, so a drop rewrites a few coarse partitions instead of
+thousands of tiny ones. Choose the width so a partition of the largest table
+(lap times) holds a few hundred megabytes, and keep it for the life of a
+warehouse: it decides where a merge looks for stored rows.
 
 Per-driver tables (results, pit stops, lap times and the two per-result
 presentation tables) are also bucketed by ``(race_id, driver_id)``: inside
@@ -139,7 +140,7 @@ class Warehouse:
 
     root: str
     name: str = "f1"
-    race_bucket_width: int = 256
+    race_bucket_width: int = fd.RACE_BUCKET_WIDTH
     buckets: int = 16
 
     def bucketing(self, name: str) -> tuple[tuple[str, ...], int]:

@@ -39,7 +39,7 @@ def latest_laps(laps: DataFrame) -> DataFrame:
 
 
 def start_live_positions(
-    spark: SparkSession, incoming: str, checkpoint: str, table: str, bucket_width: int = 256,
+    spark: SparkSession, incoming: str, checkpoint: str, table: str, bucket_width: int = fd.RACE_BUCKET_WIDTH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Streams lap-time drops (headerless CSV under ``file_date=<drop>/``) into the positions table."""

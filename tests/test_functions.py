@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import full_name, parse_race_timestamp, position_score, truncate_to_int
+from pitwall.feeds import RACE_BUCKET_WIDTH, RACE_BUCKETS
+from pitwall.functions.columns import full_name, parse_race_timestamp, position_score, race_bucket, truncate_to_int
 from pitwall.operators.relational import count_sum_avg, having_min_count, rank_within, top_k_with_ties
 from pitwall.plans import dominance, reports
 from pitwall.plans.laps import lap_time_consistency, pit_stop_lap_loss
@@ -27,6 +28,16 @@ def test_score_and_truncation(spark):
     assert [(r.s, r.p) for r in rows] == [(10, 12), (1, 0), (None, None)]
 
 
+def test_partitions_stay_few_however_many_races_there_are(spark):
+    def buckets(last, step=1):
+        races = spark.range(0, last, step).withColumnRenamed("id", "race_id")
+        return races.select(race_bucket("race_id", RACE_BUCKET_WIDTH)).distinct().count()
+
+    assert buckets(RACE_BUCKET_WIDTH) == 1
+    assert buckets(230_000) <= 15
+    assert buckets(10**12, 10**8 + 7) <= RACE_BUCKETS
+
+
 def test_minimum_is_inclusive(spark):
     df = spark.createDataFrame([("a", 1)] * 50 + [("b", 1)] * 49, "name string, v int")
     groups = having_min_count(count_sum_avg(df, ["name"], "v"), "total_races", 50)
