@@ -199,7 +199,8 @@ def nearest(
         F.col("rows.id").alias("query_nodes"),
         F.col("rows.vector").alias("query_vectors"),
     )
-    found = index.join(everywhere, "shard").mapInPandas(_search(k + 1), "query long, node long, near float")
+    # Spark takes the repeated queries for as small as the stored ones; a broadcast would gather them all on the driver.
+    found = index.join(everywhere.hint("merge"), "shard").mapInPandas(_search(k + 1), "query long, node long, near float")
     nearest_nodes = W.partitionBy("query").orderBy(F.desc("near"), "node")
     found = found.withColumn("place", F.row_number().over(nearest_nodes)).where(F.col("place") <= 2 * (k + 1))
 

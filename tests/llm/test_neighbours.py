@@ -42,3 +42,10 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
         assert [k for k, _ in found] == ids[order].tolist()
         assert np.allclose([s for _, s in found], near[order])
     assert nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_queries_repeated_for_every_shard_stay_off_the_driver(spark):
+    rows = [(k, [float(k + 1), 1.0]) for k in range(40)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = nearest(frame, frame)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [shard" in plan and "BroadcastHashJoin [shard" not in plan
