@@ -3,7 +3,7 @@
 ``raw`` holds external tables over delivered files, ``processed`` one table
 per feed and ``presentation`` the derived tables. Fact tables and the
 per-result presentation tables are partitioned by ``race_bucket``
-(``race_id div race_bucket_width``, dealt over 64 partitions): consecutive races
+(``race_id div race_bucket_width``, dealt over 16 partitions): consecutive races
 share a partition, so a drop rewrites a few coarse partitions instead of
 thousands of tiny ones. Choose the width so a partition of the largest table
 (lap times) holds a few hundred megabytes, and keep it for the life of a
@@ -141,7 +141,7 @@ class Warehouse:
     root: str
     name: str = "f1"
     race_bucket_width: int = fd.RACE_BUCKET_WIDTH
-    buckets: int = 16
+    buckets: int = 24
 
     def bucketing(self, name: str) -> tuple[tuple[str, ...], int]:
         """Bucket columns and count of a stored table (none for snapshots, qualifying and standings)."""

@@ -127,3 +127,23 @@ def test_large_partitions_are_written_by_several_tasks_and_small_ones_together(s
     found = {r.p: (r.n, r.rows) for r in files.collect()}
     assert found[0][0] > 2 and sum(n for _, n in found.values()) == 60_000
     assert all(found[p][0] <= 2 for p in range(1, 20))
+
+
+def test_merge_on_the_bucket_columns_writes_each_bucket_where_it_lies(spark, scratch, monkeypatch):
+    database = f"in_place_{os.getpid()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}'")
+    table = f"{database}.laps"
+    ddl = "race_id bigint, driver_id bigint, lap int, race_bucket bigint"
+    create_typed_table(spark, table, ddl, ("race_bucket",), bucket_by=("race_id", "driver_id"), buckets=3)
+    keys = ("race_id", "driver_id")
+    upsert_all_columns(spark, table, spark.createDataFrame([(r, d, 1, r // 20) for r in range(40) for d in range(5)], ddl), keys)
+
+    def shuffled(*_):
+        raise AssertionError("stored rows were dealt out again")
+
+    monkeypatch.setattr("pitwall.operators.merge.write_distribution", shuffled)
+    batch = spark.createDataFrame([(r, 2, 2, r // 20) for r in range(0, 40, 4)] + [(7, 9, 3, 0)], ddl)
+    upsert_all_columns(spark, table, batch, keys)
+    laps = {(r.race_id, r.driver_id): r.lap for r in spark.table(table).collect()}
+    assert laps == {(r, d): 2 if d == 2 and r % 4 == 0 else 1 for r in range(40) for d in range(5)} | {(7, 9): 3}
+    assert spark.table(table).select(F.input_file_name()).distinct().count() <= 2 * 3
