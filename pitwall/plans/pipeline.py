@@ -10,6 +10,7 @@ because snapshots are replaced and increments are upserted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,19 @@ AFTER: dict[str, tuple[str, ...]] = {
     "constructor_standings": ("race_results",),
 }
 
+# Summaries that a step keeps beside its own table.
+KEPT_BY = {"season_buckets": "race_results", "finish_totals": "calculated_race_results"}
+
+
+def steps_behind(tables: Iterable[str]) -> tuple[str, ...]:
+    """The steps that fill the given tables and all tables they are made from, in loading order."""
+    needed = {KEPT_BY.get(table, table) for table in tables}
+    for step in reversed(STEPS):
+        if step in needed:
+            needed.update(AFTER.get(step, ()))
+    return tuple(step for step in STEPS if step in needed)
+
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_date", T.StringType()),
@@ -62,11 +76,11 @@ def _log_steps(spark: SparkSession, wh: Warehouse, file_date: str, outcomes: dic
     rows.coalesce(1).write.mode("append").parquet(wh.load_log_path)
 
 
-def completed_drops(spark: SparkSession, wh: Warehouse) -> set[str]:
-    """Drops for which all twelve steps are logged; only drop dates reach the driver."""
-    log = read_load_log(spark, wh)
+def completed_drops(spark: SparkSession, wh: Warehouse, steps: tuple[str, ...] = STEPS) -> set[str]:
+    """Drops for which all the steps are logged; only drop dates reach the driver."""
+    log = read_load_log(spark, wh).where(F.col("table_name").isin(*steps))
     done = log.groupBy("file_date").agg(F.countDistinct("table_name").alias("steps")).where(
-        F.col("steps") >= len(STEPS)
+        F.col("steps") >= len(steps)
     )
     return {r.file_date for r in done.collect()}
 
@@ -111,21 +125,22 @@ def load_drop(
 
 def load_all_drops(
     spark: SparkSession, wh: Warehouse, source: FeedSource, data_source: str = "", clock: Column | None = None,
-    until: str | None = None,
+    until: str | None = None, steps: tuple[str, ...] = STEPS,
 ) -> DataFrame:
     """Builds or resumes the warehouse: every drop up to ``until`` in date order, twelve steps each.
 
-    Returns the row count of each of the twelve stored tables.
+    With fewer ``steps`` only their tables are filled; keep to the same steps for the life of
+    a warehouse. Returns the row count of each stored table that is filled.
     """
     open_warehouse(spark, wh)
     dates = [d for d in source.drop_dates(spark) if until is None or d <= until]
-    done = completed_drops(spark, wh)
+    done = completed_drops(spark, wh, steps)
     pending = [d for d in dates if d not in done]
     if pending:
         first = dates.index(pending[0])
         for d in dates[first:]:
-            load_drop(spark, wh, source, d, data_source, clock)
-    return table_counts(spark, wh, list(STEPS))
+            load_drop(spark, wh, source, d, data_source, clock, steps)
+    return table_counts(spark, wh, list(steps))
 
 
 def rerun_drop(
