@@ -147,3 +147,16 @@ def test_merge_on_the_bucket_columns_writes_each_bucket_where_it_lies(spark, scr
     laps = {(r.race_id, r.driver_id): r.lap for r in spark.table(table).collect()}
     assert laps == {(r, d): 2 if d == 2 and r % 4 == 0 else 1 for r in range(40) for d in range(5)} | {(7, 9): 3}
     assert spark.table(table).select(F.input_file_name()).distinct().count() <= 2 * 3
+
+
+def test_a_batch_in_another_layout_leaves_one_file_per_bucket(spark, scratch):
+    db = f"merge_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/{db}'")
+    create_typed_table(spark, f"{db}.t", DDL, ("p",), bucket_by=("k",), buckets=2)
+    rows = spark.range(400).selectExpr("id AS k", "'a' AS v", "id % 3 AS p")
+    upsert_all_columns(spark, f"{db}.t", rows, ["k", "p"])
+    grouped = rows.repartition(16, "k").groupBy("k", "p").agg(F.lit("b").alias("v"))  # lies in 16 parts by key
+    upsert_all_columns(spark, f"{db}.t", grouped.where("k < 300"), ["k", "p"])
+    stored = spark.table(f"{db}.t")
+    assert {(r.v, r["count"]) for r in stored.groupBy("v").count().collect()} == {("a", 100), ("b", 300)}
+    assert len(stored.inputFiles()) == 2 * 3
