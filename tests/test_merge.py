@@ -78,6 +78,18 @@ def test_untouched_partitions_keep_their_files(spark, table):
     assert _rows(spark, table) == [(1, "a", 0), (3, "c", 1)]
 
 
+def test_a_batch_that_matches_nothing_is_added_without_rewriting_files(spark, table):
+    upsert_all_columns(spark, table, _frame(spark, [(1, "a", 0), (2, "b", 1), (None, "n", 0)]), ["k"], True)
+    before = set(spark.table(table).inputFiles())
+    report = upsert_all_columns(spark, table, _frame(spark, [(3, "c", 0), (3, "c", 0), (None, "m", 2)]), ["k"], True)
+    assert report.partitions == [(0,), (2,)]
+    assert before < set(spark.table(table).inputFiles())
+    rows = spark.table(table).select("k", "v", "p").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (1, "a", 0), (2, "b", 1), (3, "c", 0), (3, "c", 0), (None, "m", 2), (None, "n", 0)
+    ]
+
+
 def test_drop_partitions_in_one_statement(spark, table):
     upsert_all_columns(spark, table, _frame(spark, [(1, "a", 0), (2, "b", 1), (3, "c", 2)]), ["k"], False)
     drop_partitions(spark, table, spark.createDataFrame([(0,), (2,), (9,)], "p BIGINT"))
