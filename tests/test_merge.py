@@ -90,6 +90,14 @@ def test_a_batch_that_matches_nothing_is_added_without_rewriting_files(spark, ta
     ]
 
 
+def test_rows_added_from_another_session_outlast_the_next_merge(spark, table):
+    upsert_all_columns(spark, table, _frame(spark, [(1, "a", 0)]), ["k"], True)
+    assert _rows(spark, table) == [(1, "a", 0)]
+    upsert_all_columns(spark, table, _frame(spark.newSession(), [(2, "b", 0)]), ["k"], True, null_safe=True)
+    upsert_all_columns(spark, table, _frame(spark, [(1, "A", 0)]), ["k"], True)
+    assert _rows(spark, table) == [(1, "A", 0), (2, "b", 0)]
+
+
 def test_drop_partitions_in_one_statement(spark, table):
     upsert_all_columns(spark, table, _frame(spark, [(1, "a", 0), (2, "b", 1), (3, "c", 2)]), ["k"], False)
     drop_partitions(spark, table, spark.createDataFrame([(0,), (2,), (9,)], "p BIGINT"))
